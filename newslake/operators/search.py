@@ -26,8 +26,16 @@ def _given(value) -> bool:
     return value is not None and value != ""
 
 
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def parse_bound(value: str) -> dt.date:
+    """A ``YYYY-MM-DD`` bound; anything else (or an impossible date) is an error."""
+    import re
+
     try:
+        if not re.match(DATE_TEXT, value):
+            raise ValueError(value)
         return dt.datetime.strptime(value, "%Y-%m-%d").date()
     except (TypeError, ValueError) as e:
         raise ValueError(f"invalid date {value!r}, expected YYYY-MM-DD") from e

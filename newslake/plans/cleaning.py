@@ -128,21 +128,26 @@ def clean_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_all(spark, data_dir).select(*RAW_COLUMNS, "batch_date", "batch_hour")
 
 
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged hour cleaned, in memory (audits need no written copy)."""
+    return clean_rows(raw_articles(spark, data_dir), vocabulary(spark, data_dir))
+
+
 def published_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned articles dated on the day of the batch that staged them."""
-    return published_on(clean_all(spark, data_dir)).select(
+    return published_on(cleaned(spark, data_dir)).select(
         "url", "title", "publication_date", "extractor", "batch_date", "batch_hour"
     )
 
 
 def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit: sorted distinct canonical countries of all cleaned rows, NULL first."""
-    return distinct_sorted(clean_all(spark, data_dir), "country")
+    return distinct_sorted(cleaned(spark, data_dir), "country")
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit: sorted distinct canonical categories of all cleaned rows, NULL first."""
-    return distinct_sorted(clean_all(spark, data_dir), "category")
+    return distinct_sorted(cleaned(spark, data_dir), "category")
 
 
 def _unknown_countries(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
@@ -174,3 +179,10 @@ def unresolved_feed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = _unknown_countries(spark, data_dir, counts)
     return out.select(F.col("label").alias("keyword"), "country", "calls")
+
+
+def stage_and_read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every raw row as hourly CSV files by extractor and read them back as declared."""
+    root = f"{run_folder(spark, 'stage')}/raw"
+    staging.write_raw_batches(raw_articles(spark, data_dir), root)
+    return staging.read_raw_batches(spark, root)

@@ -84,3 +84,11 @@ def export_articles_json(spark: SparkSession, data_dir: str) -> DataFrame:
     out = S.export_json(search_articles(spark, data_dir))
     out.orderBy("position").select("json").coalesce(1).write.mode("overwrite").text(run_folder(spark, "export"))
     return out
+
+
+def replay_search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search call answered against the full star: its page or its error."""
+    from newslake.operators.replay import replay
+    from newslake.sources.tables import read_table
+
+    return replay(full_star(spark, data_dir), read_table(spark, data_dir, "search_calls"))

@@ -74,7 +74,7 @@ def list_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row with its rejection reasons; rejects are quarantined."""
     keys = ClosedKeys.of(seeded(spark, data_dir))
-    checked = validate(clean_all(spark, data_dir), keys)
+    checked = validate(cleaned_history(spark, data_dir), keys)
     quarantine = run_folder(spark, "rejected")
     checked.filter(F.size("reasons") > 0).write.mode("append").parquet(quarantine)
     return checked.select("batch_date", "batch_hour", "url", "title", "country", "lang", "reasons")
