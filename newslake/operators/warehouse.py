@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.ids import assign_sequence
-from newslake.session import bounded_rows, fits_broadcast
+from newslake.session import bounded_rows, fits_broadcast, materialize
 from newslake.sources.warehouse import Star
 
 MAX_NAME_CHARS = 100
@@ -287,7 +287,8 @@ def load_rows(star: Star, clean: DataFrame, stored_facts: DataFrame | None = Non
     rows with their reasons, plus the star with all of them appended.
     """
     keys = ClosedKeys.of(star)
-    checked = validate(clean, keys)
+    # The batch is read by several actions below; materialize it once.
+    checked = materialize(validate(clean, keys))
     rejected = checked.filter(F.size("reasons") > 0)
     accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
 
