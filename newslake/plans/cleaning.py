@@ -28,6 +28,27 @@ from newslake.sources.seeds import seed_dimensions
 from newslake.sources.tables import raw_articles, read_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the audits and
+# row-level steps whose result SQL can state directly.
+MISSING_SOURCE_ROWS_SQL = """
+SELECT title, url, extractor, source, batch_date, batch_hour
+FROM raw_articles
+WHERE source IS NULL OR source = ''
+"""
+
+DEDUP_RAW_EXACT_SQL = (
+    "SELECT DISTINCT " + ", ".join(RAW_COLUMNS + ["batch_date", "batch_hour"]) + " FROM raw_articles"
+)
+
+NULL_PLACEHOLDERS_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"CASE WHEN {c} IN ('', '[Removed]', 'https://removed.com') THEN NULL ELSE {c} END AS {c}" for c in RAW_COLUMNS
+    )
+    + ", batch_date, batch_hour FROM raw_articles"
+)
+
+
 def missing_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit: staged raw rows whose source is NULL or empty, duplicates kept."""
     return _missing_source(raw_articles(spark, data_dir)).select(

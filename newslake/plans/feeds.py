@@ -55,6 +55,15 @@ def feed_lookback_window(spark: SparkSession, data_dir: str, hours: int = 25) ->
     return FD.lookback_filter(tagged, hours).select("request_id", "item_pos", "url", "publication_ts")
 
 
+# Reference SQL (DuckDB): both languages for every distinct keyword, with the
+# window of the default as-of time.
+FEED_REQUEST_GRID_SQL = """
+SELECT l.lang, k.keyword, '2024-03-30T22:00:00' AS from_text, '2024-03-31T23:00:00' AS to_text
+FROM (SELECT DISTINCT keyword FROM feed_responses) AS k
+CROSS JOIN (VALUES ('en'), ('fr')) AS l(lang)
+"""
+
+
 def feed_request_grid(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, hours: int = 25) -> DataFrame:
     keywords = responses(spark, data_dir).select("keyword").distinct()
     return FD.request_grid(keywords, LANGUAGES, as_of, hours)

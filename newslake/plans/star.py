@@ -55,6 +55,25 @@ def seed_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_seed_lines(read_table(spark, data_dir, "dimension_files"))
 
 
+# Reference SQL (DuckDB) for the closed dimensions: member id = line number - 1,
+# an optionally quoted name, then the code; an empty name is NULL.
+LIST_COUNTRIES_SQL = """
+SELECT CAST(line_no - 1 AS BIGINT) AS id,
+       NULLIF(regexp_extract(line, '^"?([^"]*)"?,([^,]*)$', 1), '') AS name,
+       regexp_extract(line, '^"?([^"]*)"?,([^,]*)$', 2) AS code
+FROM (SELECT DISTINCT dimension, line_no, line FROM dimension_files)
+WHERE dimension = 'country' AND line_no > 1
+"""
+
+LIST_LANGUAGES_SQL = """
+SELECT CAST(line_no - 1 AS BIGINT) AS id,
+       split_part(line, ',', 1) AS name,
+       split_part(line, ',', 2) AS code
+FROM (SELECT DISTINCT dimension, line_no, line FROM dimension_files)
+WHERE dimension = 'language' AND line_no > 1
+"""
+
+
 def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeded(spark, data_dir).countries.select(
         F.col("country_id").alias("id"), F.col("country_name").alias("name"), F.col("country_code").alias("code")
