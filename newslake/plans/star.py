@@ -33,8 +33,21 @@ def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(raw_articles(spark, data_dir), vocabulary(spark, data_dir))
 
 
+# Stars already built in this application, by input folder and cut-off hour.
+# Their tables are checkpointed, so later queries in the same session read
+# them instead of loading the history again (the input tables are immutable).
+_BUILT: dict = {}
+
+
 def build_star(spark: SparkSession, data_dir: str, before=None) -> LoadResult:
     """The star after loading every hour (or every hour before ``before``) in order."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), before)
+    if key not in _BUILT:
+        _BUILT[key] = _build_star(spark, data_dir, before)
+    return _BUILT[key]
+
+
+def _build_star(spark: SparkSession, data_dir: str, before=None) -> LoadResult:
     clean = cleaned_history(spark, data_dir)
     if before is not None:
         d, h = before
