@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslake.operators.ids import assign_sequence
-from newslake.session import bounded_rows, fits_broadcast
+from newslake.session import bounded_rows, fits_broadcast, materialize
 from newslake.sources.warehouse import Star
 
 SORT_FIELDS = ("publication_date",)
@@ -122,6 +122,9 @@ def filter_date_range(facts: DataFrame, start: str | None, end: str | None) -> D
     if not (_given(start) and _given(end)):
         return facts
     lo, hi = parse_bound(start), parse_bound(end)
+    if "pub_month" in facts.columns:
+        # Stored facts are partitioned by month: prune the months outside the range.
+        facts = facts.filter(F.col("pub_month").between(F.lit(lo.strftime("%Y-%m")), F.lit(hi.strftime("%Y-%m"))))
     return facts.filter(F.col("publication_date").between(F.lit(lo), F.lit(hi)))
 
 
@@ -211,9 +214,15 @@ def filtered_facts(star: Star, args: SearchArgs) -> DataFrame:
 
 
 def search_articles(star: Star, args: SearchArgs) -> DataFrame:
-    """Filtered, ordered, paginated, nested article search (lazy)."""
+    """Filtered, ordered, paginated, nested article search.
+
+    The top-k page is computed (and checkpointed) when called; the display
+    joins on it stay lazy.
+    """
     args.check()
     page = paginate(filtered_facts(star, args), args.order, args.limit, args.offset)
+    # The page (at most 100 rows) is read by six joins; compute the top-k once.
+    page = materialize(page)
     joined = join_star(star, page, page=True)
     return joined.select(F.col("position"), *nest_article(joined)).orderBy("position")
 

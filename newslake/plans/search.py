@@ -79,6 +79,13 @@ def search_articles(spark: SparkSession, data_dir: str, args: S.SearchArgs = FLA
     return S.search_articles(full_star(spark, data_dir), args)
 
 
+def search_warehouse(spark: SparkSession, root: str, args: S.SearchArgs = FLAGSHIP) -> DataFrame:
+    """Search a stored star (as written by the backfill or hourly loads)."""
+    from newslake.sources.warehouse import read_star_for_search
+
+    return S.search_articles(read_star_for_search(spark, root), args)
+
+
 def export_articles_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship results as JSON objects with explicit nulls, also written as JSON lines."""
     out = S.export_json(search_articles(spark, data_dir))

@@ -142,6 +142,20 @@ def read_star(spark: SparkSession, root: str) -> Star:
     return Star(*[read_table(spark, root, n) for n in TABLES])
 
 
+def read_star_for_search(spark: SparkSession, root: str) -> Star:
+    """The stored star with the fact table's partition column kept, so date
+    filters can prune publication months."""
+    from pyspark.sql import types as T
+
+    star = read_star(spark, root)
+    schema = T.StructType(ARTICLE_SCHEMA.fields + [T.StructField(PUB_MONTH, T.StringType())])
+    try:
+        facts = spark.read.schema(schema).parquet(f"{root}/article")
+    except AnalysisException:
+        return star
+    return star.with_table("article", facts)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Append a star table to a relational store."""
     df.write.mode("append").jdbc(url, table, properties=properties or {})
