@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslake.operators.ids import assign_sequence
+from newslake.session import fits_broadcast
 from newslake.sources.warehouse import Star
 
 FILTERS = [
@@ -150,10 +151,13 @@ def ranked_facts(facts: DataFrame, masks: list[int]) -> tuple[DataFrame, DataFra
     w = Window.partitionBy(*group).orderBy("publication_date").rowsBetween(Window.unboundedPreceding, 0)
     dated = per_date.filter(F.col("publication_date").isNotNull()).withColumn("cum_le", F.sum("cnt").over(w))
     dated = dated.join(totals, group)
+    # Per-tuple tables have one row per tuple (or tuple and day); the fact side
+    # may hold one tuple for all facts (no filter), so ship them when small.
+    starts, totals_b, dated_b = (_maybe_broadcast(x) for x in (starts, totals, dated))
     ranks = (
         seq.join(starts, group)
-        .join(totals, group)
-        .join(dated.select(*group, "publication_date", "cum_le", "cnt"), [*group, "publication_date"], "left")
+        .join(totals_b, group)
+        .join(dated_b.select(*group, "publication_date", "cum_le", "cnt"), [*group, "publication_date"], "left")
         .withColumn("rank_desc", F.col("seq") - F.col("first_seq") + 1)
         .withColumn(
             "rank_asc",
@@ -171,6 +175,10 @@ def ranked_facts(facts: DataFrame, masks: list[int]) -> tuple[DataFrame, DataFra
     )
 
 
+def _maybe_broadcast(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def replay(star: Star, calls: DataFrame) -> DataFrame:
     """(call_id, position, article_id, url, error) for every logged call."""
     norm = normalize_calls(calls)

@@ -94,7 +94,7 @@ def ingest_raw_stream(
     warehouse_root: str,
     vocab: Vocabulary,
     checkpoint: str,
-    max_files: int = 1000,
+    max_files: int = 2500,
     available_now: bool = True,
 ):
     """Load staged hourly CSV files into the star as they land.

@@ -105,3 +105,20 @@ def test_warehouse_round_trip_and_month_pruning(spark, seeds, workdir):
     assert snapshot(back) == snapshot(res.star)
     jan = wh.read_articles_in_months(spark, workdir, ["2024-01"])
     assert [r.title for r in jan.collect()] == ["d"]
+
+
+def test_hourly_load_into_stored_star_is_repeatable(spark, seeds, workdir):
+    from newslake.plans.star import load_into_warehouse
+
+    clean = spark.createDataFrame(ROWS, CLEAN_BATCH_SCHEMA)
+    wh.write_star(seeds, workdir)
+    first = load_into_warehouse(spark, workdir, clean.filter(F.col("batch_hour") <= 2))
+    assert first.count() == 3
+    second = load_into_warehouse(spark, workdir, clean.filter(F.col("batch_hour") == 3))
+    assert sorted(r.article_id for r in second.collect()) == [4, 5]
+    again = load_into_warehouse(spark, workdir, clean)
+    assert again.count() == 0
+    star = wh.read_star(spark, workdir)
+    assert star.articles.count() == 5 and star.authors.count() == 3
+    rejected = spark.read.parquet(f"{workdir}/rejected")
+    assert {r.title for r in rejected.collect()} == {"bad", "long", "e"}
