@@ -155,3 +155,25 @@ def request_grid(keywords: DataFrame, langs: list[str], as_of: dt.datetime, hour
         F.lit(start).alias("from_text"),
         F.lit(end).alias("to_text"),
     )
+
+
+def item_counts(responses: DataFrame) -> DataFrame:
+    """Per request language and keyword of each feed: calls, items, distinct URLs, dated items.
+
+    A partial aggregate per task, then one row per (extractor, lang, keyword).
+    """
+    calls = responses.groupBy("extractor", "lang", "keyword").agg(F.count(F.lit(1)).alias("calls"))
+    items = normalize_feeds(responses, keep=["extractor", "lang", "keyword"])
+    per_key = items.groupBy("extractor", "lang", "keyword").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("url").alias("distinct_urls"),
+        F.count("publication_date").alias("dated_items"),
+    )
+    out = calls.join(per_key, ["extractor", "lang", "keyword"], "left")
+    return out.select(
+        "extractor",
+        "lang",
+        "keyword",
+        "calls",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("items", "distinct_urls", "dated_items")],
+    )

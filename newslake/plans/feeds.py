@@ -72,3 +72,8 @@ def feed_request_grid(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
 def cap_items_per_request(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     items = FD.normalize_feeds(responses(spark, data_dir))
     return FD.first_n_per_group(items, ["request_id"], "item_pos", n).select("request_id", "item_pos", "url")
+
+
+def feed_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitoring: per feed, language and keyword, how many calls, items, distinct URLs and dated items."""
+    return FD.item_counts(responses(spark, data_dir))

@@ -83,3 +83,15 @@ def test_feed_stream_restart_stages_nothing_twice(spark, workdir):
     assert spark.read.parquet(os.path.join(out, "_rows")).count() == 6
     staged = jobs.read_staged(spark, os.path.join(out, "raw"))
     assert staged.count() == 6
+
+
+def test_item_counts_match_a_count_by_hand(spark):
+    r = responses(spark)
+    got = {(x.extractor, x.keyword): (x.calls, x.items, x.distinct_urls, x.dated_items)
+           for x in FD.item_counts(r).collect()}
+    assert got == {
+        ("headline_feed", "Tunisia"): (1, 2, 2, 1),
+        ("wire_feed", "Côte d’Ivoire"): (1, 2, 2, 2),
+        ("wire_feed", "Ghana"): (1, 0, 0, 0),
+        ("headline_feed", "Mali"): (1, 0, 0, 0),
+    }
