@@ -71,8 +71,8 @@ def normalize_calls(calls: DataFrame) -> DataFrame:
         limit.cast("long").alias("lim"),
         offset.cast("long").alias("off"),
         (direction == "desc").alias("desc"),
-        F.when(both, F.to_date("start_date")).alias("d_start"),
-        F.when(both, F.to_date("end_date")).alias("d_end"),
+        F.when(both, F.try_to_date(F.col("start_date"), "yyyy-MM-dd")).alias("d_start"),
+        F.when(both, F.try_to_date(F.col("end_date"), "yyyy-MM-dd")).alias("d_end"),
         error.alias("error"),
     )
 
