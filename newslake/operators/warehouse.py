@@ -278,17 +278,23 @@ class LoadResult:
     rejected: DataFrame
 
 
-def load_rows(star: Star, clean: DataFrame, stored_facts: DataFrame | None = None) -> LoadResult:
+def load_rows(
+    star: Star, clean: DataFrame, stored_facts: DataFrame | None = None, stable_input: bool = False
+) -> LoadResult:
     """Load cleaned rows (with ``batch_date``, ``batch_hour``) into ``star``.
 
     ``stored_facts`` may restrict the duplicate check to the stored facts that
     can match (e.g. the batch's publication months); it defaults to all.
-    Returns the new members, the new facts (article columns) and the rejected
-    rows with their reasons, plus the star with all of them appended.
+    ``stable_input`` says ``clean`` is already a scan of written files, so it
+    need not be materialized again.  Returns the new members, the new facts
+    (article columns) and the rejected rows with their reasons, plus the star
+    with all of them appended.
     """
     keys = ClosedKeys.of(star)
-    # The batch is read by several actions below; materialize it once.
-    checked = materialize(validate(clean, keys))
+    checked = validate(clean, keys)
+    if not stable_input:
+        # The batch is read by several actions below; materialize it once.
+        checked = materialize(checked)
     rejected = checked.filter(F.size("reasons") > 0)
     accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
 

@@ -144,7 +144,7 @@ def backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> tup
         stored = seeded(spark, data_dir)
         for name in ("country", "language", "category", "extractor"):
             wh.append_table(stored.table(name), existing_root, name)
-    result = load_rows(stored, cleaned)
+    result = load_rows(stored, cleaned, stable_input=True)
     result.rejected.write.mode("append").parquet(f"{existing_root}/rejected")
     wh.append_table(result.new_authors, existing_root, "author")
     wh.append_table(result.new_sources, existing_root, "source")
@@ -268,10 +268,10 @@ def run_hour(spark: SparkSession, data_dir: str, batch=None) -> DataFrame:
     clean = staging.read_clean_batch(spark, clean_root, *batch)
     before = build_star(spark, data_dir, before=batch)
     wh.write_star(before.star, root)
-    return load_into_warehouse(spark, root, clean).select(*ARTICLE_COLUMNS)
+    return load_into_warehouse(spark, root, clean, stable_input=True).select(*ARTICLE_COLUMNS)
 
 
-def load_into_warehouse(spark: SparkSession, root: str, clean: DataFrame) -> DataFrame:
+def load_into_warehouse(spark: SparkSession, root: str, clean: DataFrame, stable_input: bool = False) -> DataFrame:
     """Load cleaned rows into the star stored at ``root`` and return the new facts.
 
     The duplicate check reads only the stored facts of the publication months
@@ -284,7 +284,7 @@ def load_into_warehouse(spark: SparkSession, root: str, clean: DataFrame) -> Dat
         for r in clean.select(wh.pub_month(F.col("publication_date"))).distinct().collect()
     ]
     stored = wh.read_articles_in_months(spark, root, months)
-    result = load_rows(star, clean, stored_facts=stored)
+    result = load_rows(star, clean, stored_facts=stored, stable_input=stable_input)
     result.rejected.write.mode("append").parquet(f"{root}/rejected")
     new_facts = materialize(result.new_facts)
     wh.append_table(result.new_authors, root, "author")
