@@ -46,19 +46,31 @@ def _hour_path(root: str, batch_date, batch_hour: int) -> str:
     return f"{root.rstrip('/')}/batch_date={batch_date}/batch_hour={int(batch_hour)}"
 
 
-def write_raw_batches(df: DataFrame, root: str, max_records_per_file: int = 0) -> None:
+def _cluster(df: DataFrame, keys: list[str], files_per_folder: int) -> DataFrame:
+    """Cluster rows by folder keys; with several files per folder, a salt from
+    the row's content spreads one large (hot) folder over that many tasks."""
+    if files_per_folder <= 1:
+        return df.repartition(*keys)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_folder)))
+    # A fixed partition count, so adaptive coalescing cannot merge the salts back.
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(files_per_folder))
+    return df.withColumn("__salt", salt).repartition(n, *keys, "__salt").drop("__salt")
+
+
+def write_raw_batches(df: DataFrame, root: str, max_records_per_file: int = 0, files_per_folder: int = 1) -> None:
     """Stage raw rows as CSV, one folder per batch date, hour and extractor.
 
     ``df`` holds the fourteen raw columns and ``batch_date``, ``batch_hour``.
-    Rows are clustered by the three folder keys so each folder gets one file;
-    only the folders present in ``df`` are replaced.
+    Rows are clustered by the three folder keys so each folder gets one file
+    (or ``files_per_folder`` files, written by as many tasks, for very large
+    hours); only the folders present in ``df`` are replaced.
     """
     staged = df.select(*RAW_COLUMNS, "batch_date", "batch_hour").withColumn(
         EXTRACTOR_PARTITION, F.coalesce(F.col("extractor"), F.lit("unknown"))
     )
     keys = ["batch_date", "batch_hour", EXTRACTOR_PARTITION]
     (
-        staged.repartition(*keys)
+        _cluster(staged, keys, files_per_folder)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -101,11 +113,11 @@ def read_raw_batch(spark: SparkSession, root: str, batch_date, batch_hour: int)
     return df.select(*RAW_COLUMNS, "batch_date", "batch_hour")
 
 
-def write_clean_batches(df: DataFrame, root: str) -> None:
+def write_clean_batches(df: DataFrame, root: str, files_per_folder: int = 1) -> None:
     """Write cleaned rows partitioned by batch date and hour, replacing those hours only."""
+    rows = df.select(*[f.name for f in CLEAN_SCHEMA.fields], "batch_date", "batch_hour")
     (
-        df.select(*[f.name for f in CLEAN_SCHEMA.fields], "batch_date", "batch_hour")
-        .repartition("batch_date", "batch_hour")
+        _cluster(rows, ["batch_date", "batch_hour"], files_per_folder)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date", "batch_hour")

@@ -117,3 +117,13 @@ def test_reordered_header_fails_the_read(spark, workdir):
         fh.write(",".join(cols) + "\n" + ",".join(["v"] * 14) + "\n")
     with pytest.raises(Exception):
         staging.read_raw_batch(spark, root, D1, 3).collect()
+
+
+def test_hot_hour_can_spread_over_several_files(spark, workdir):
+    root = os.path.join(workdir, "raw")
+    rows = [raw_row(title=f"t{i}") for i in range(40)]
+    staging.write_raw_batches(spark.createDataFrame(rows, RAW_BATCH_SCHEMA), root, files_per_folder=4)
+    folder = os.path.join(root, "batch_date=2024-01-05", "batch_hour=3", "extractor_file=lagune_web")
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert 1 < len(files) <= 4
+    assert staging.read_raw_batch(spark, root, D1, 3).count() == 40

@@ -137,3 +137,9 @@ def test_replay_matches_one_search_per_call(spark, star):
         expected = [(r.position, r.id) for r in S.search_articles(star, args).select("position", "id").collect()]
         actual = sorted((r.position, r.article_id) for r in got.get(c[0], []))
         assert actual == expected, c
+
+
+def test_page_plans_as_top_k(star):
+    page = S.paginate(star.articles, "desc", 10, 20)
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
