@@ -95,3 +95,41 @@ def test_item_counts_match_a_count_by_hand(spark):
         ("wire_feed", "Ghana"): (1, 0, 0, 0),
         ("headline_feed", "Mali"): (1, 0, 0, 0),
     }
+
+
+def test_raw_stream_absorbs_replayed_files(spark, small_dir, workdir):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from newslake.operators.clean import Vocabulary
+    from newslake.schemas import RAW_BATCH_SCHEMA, RAW_COLUMNS
+    from newslake.sources import staging
+    from newslake.sources import warehouse as wh
+    from newslake.sources.seeds import seed_dimensions
+    from newslake.sources.tables import read_table
+
+    def raw(title, hour, **kw):
+        base = {c: None for c in RAW_COLUMNS}
+        base.update(title=title, url=f"u-{title}", extractor="wire_feed", lang="en", country="Maroc",
+                    publication_date="1704654103", batch_date=dt.date(2024, 1, 7), batch_hour=hour)
+        base.update(kw)
+        return tuple(base[f.name] for f in RAW_BATCH_SCHEMA.fields)
+
+    rows = [raw("a", 1), raw("a", 1), raw("b", 1, source="Wire"), raw("a", 2), raw("c", 2, lang="de")]
+    staged, root, ckpt = (os.path.join(workdir, x) for x in ("raw", "wh", "ckpt"))
+    staging.write_raw_batches(spark.createDataFrame(rows, RAW_BATCH_SCHEMA), staged)
+    wh.write_star(wh.seed_star(spark, seed_dimensions(spark, read_table(spark, small_dir, "dimension_files"))), root)
+    vocab = Vocabulary.load(read_table(spark, small_dir, "country_aliases"), read_table(spark, small_dir, "category_rules"))
+    jobs.ingest_raw_stream(spark, staged, root, vocab, ckpt, max_files=1)
+    facts = wh.read_table(spark, root, "article")
+    assert sorted(r.title for r in facts.collect()) == ["a", "b"]
+    assert facts.filter(F.col("country_id") == 34).count() == 2
+    # Replay the first hour's file under a new name: nothing new may appear.
+    folder = os.path.join(staged, "batch_date=2024-01-07", "batch_hour=1", "extractor_file=wire_feed")
+    src = [f for f in os.listdir(folder) if f.endswith(".csv")][0]
+    shutil.copy(os.path.join(folder, src), os.path.join(folder, "replayed-" + src))
+    jobs.ingest_raw_stream(spark, staged, root, vocab, ckpt, max_files=1)
+    assert wh.read_table(spark, root, "article").count() == 2
+    rejected = spark.read.parquet(os.path.join(root, "rejected"))
+    assert [r.title for r in rejected.select("title").distinct().collect()] == ["c"]
