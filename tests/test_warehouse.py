@@ -122,3 +122,30 @@ def test_hourly_load_into_stored_star_is_repeatable(spark, seeds, workdir):
     assert star.articles.count() == 5 and star.authors.count() == 3
     rejected = spark.read.parquet(f"{workdir}/rejected")
     assert {r.title for r in rejected.collect()} == {"bad", "long", "e"}
+
+
+def test_duplicate_check_is_a_hash_join(spark, seeds):
+    from newslake.operators.warehouse import ID_IDENTITY, null_safe_on
+
+    clean = spark.createDataFrame(ROWS, CLEAN_BATCH_SCHEMA)
+    first = load_rows(seeds, clean)
+    stored = first.star.articles.select(*ID_IDENTITY)
+    probe = first.new_facts.select(*ID_IDENTITY)
+    anti = probe.join(stored, null_safe_on(probe, stored, [(c, c) for c in ID_IDENTITY]), "left_anti")
+    plan = anti._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_numbering_uses_no_single_partition_window(spark, seeds):
+    from newslake.operators.ids import assign_sequence
+
+    df = spark.range(0, 1000).selectExpr("id % 7 AS k", "id")
+    out = assign_sequence(df, ["k", "id"], "seq", 1)
+    plan = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    # Only the per-partition count table (one row per partition) meets on one task.
+    for i, line in enumerate(plan):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate(keys=[__pid" in plan[i + 1]
+    rows = out.orderBy("seq").collect()
+    assert [r.seq for r in rows] == list(range(1, 1001))
+    assert [(r.k, r.id) for r in rows] == sorted((r.k, r.id) for r in rows)
