@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslake.operators.ids import assign_sequence
-from newslake.session import fits_broadcast
+from newslake.session import materialize
 from newslake.sources.warehouse import Star
 
 FILTERS = [
@@ -151,13 +151,13 @@ def ranked_facts(facts: DataFrame, masks: list[int]) -> tuple[DataFrame, DataFra
     w = Window.partitionBy(*group).orderBy("publication_date").rowsBetween(Window.unboundedPreceding, 0)
     dated = per_date.filter(F.col("publication_date").isNotNull()).withColumn("cum_le", F.sum("cnt").over(w))
     dated = dated.join(totals, group)
-    # Per-tuple tables have one row per tuple (or tuple and day); the fact side
-    # may hold one tuple for all facts (no filter), so ship them when small.
-    starts, totals_b, dated_b = (_maybe_broadcast(x) for x in (starts, totals, dated))
+    # Per-tuple tables have one row per tuple (or tuple and day) while the fact
+    # side may hold one tuple for all facts (no filter): adaptive execution
+    # broadcasts them from their measured size, or splits the skewed partition.
     ranks = (
         seq.join(starts, group)
-        .join(totals_b, group)
-        .join(dated_b.select(*group, "publication_date", "cum_le", "cnt"), [*group, "publication_date"], "left")
+        .join(totals, group)
+        .join(dated.select(*group, "publication_date", "cum_le", "cnt"), [*group, "publication_date"], "left")
         .withColumn("rank_desc", F.col("seq") - F.col("first_seq") + 1)
         .withColumn(
             "rank_asc",
@@ -175,10 +175,6 @@ def ranked_facts(facts: DataFrame, masks: list[int]) -> tuple[DataFrame, DataFra
     )
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def replay(star: Star, calls: DataFrame) -> DataFrame:
     """(call_id, position, article_id, url, error) for every logged call."""
     norm = normalize_calls(calls)
@@ -190,7 +186,8 @@ def replay(star: Star, calls: DataFrame) -> DataFrame:
         "error",
     )
     valid = norm.filter(F.col("error").isNull())
-    tuples = call_tuples(star, valid)
+    # Read by several actions below: one row per call and id combination.
+    tuples = materialize(call_tuples(star, valid))
     # The distinct filter shapes of the log: at most 32 values.
     masks = sorted(r[0] for r in tuples.select("mask").distinct().collect())
     if not masks:
@@ -224,13 +221,20 @@ def replay(star: Star, calls: DataFrame) -> DataFrame:
     wanted = t.filter(F.col("hi") >= F.col("lo")).select(
         "call_id", *group, "desc", "off", "lim", "skip", F.explode(F.sequence("lo", "hi")).alias("rank")
     )
-    desc_hits = wanted.filter(F.col("desc")).join(
-        ranks.withColumnRenamed("rank_desc", "rank").drop("rank_asc"), [*group, "rank"]
-    )
-    asc_hits = wanted.filter(~F.col("desc")).join(
-        ranks.withColumnRenamed("rank_asc", "rank").drop("rank_desc"), [*group, "rank"]
-    )
-    hits = desc_hits.unionByName(asc_hits)
+    # Each fact once per direction, keyed by its rank in that direction.
+    both_ways = ranks.select(
+        *group,
+        "article_id",
+        "url",
+        "publication_date",
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("desc"), F.col("rank_desc").alias("rank")),
+                F.struct(F.lit(False).alias("desc"), F.col("rank_asc").alias("rank")),
+            )
+        ).alias("r"),
+    ).select(*group, "article_id", "url", "publication_date", "r.desc", "r.rank")
+    hits = wanted.join(both_ways, [*group, "desc", "rank"])
     # At most (tuples x (offset + limit)) rows per call.
     order = Window.partitionBy("call_id").orderBy(
         F.when(F.col("desc"), F.col("publication_date")).desc_nulls_first(),
