@@ -105,11 +105,11 @@ def published_on(df: DataFrame, day_col: str = "batch_date") -> DataFrame:
 def distinct_sorted(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of ``col`` numbered from 1 in byte order, NULL first.
 
-    The distinct set is small (a vocabulary), so the global numbering window
-    runs over an aggregate, not over the rows.
+    Numbered with the distributed sequence (no single-task window), so even
+    a large set of distinct junk labels spreads over range partitions.
     """
-    from pyspark.sql import Window
+    from newslake.operators.ids import assign_sequence
 
     d = df.select(col).distinct()
-    w = Window.orderBy(F.col(col).asc_nulls_first())
-    return d.select(F.row_number().over(w).cast("int").alias("pos"), F.col(col))
+    numbered = assign_sequence(d, [F.col(col).asc_nulls_first()], "pos", 1)
+    return numbered.select(F.col("pos").cast("int").alias("pos"), F.col(col))
