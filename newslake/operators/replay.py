@@ -94,7 +94,7 @@ def _matches(star: Star, calls: DataFrame) -> dict[str, DataFrame]:
         asked = calls.filter(_given(F.col(value))).select(
             "call_id", (F.length(value) == 2).alias("two"), F.lower(F.col(value)).alias("key")
         )
-        return asked.join(F.broadcast(members), ["two", "key"]).select("call_id", "mid")
+        return asked.join(members, ["two", "key"]).select("call_id", "mid")
 
     def by_name(dim, id_col, name_col, value):
         members = dim.select(F.col(id_col).alias("mid"), F.lower(F.col(name_col)).alias("key"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newslake.operators.search import join_star
 from newslake.plans.common import vocabulary
 from newslake.plans.star import NEW_ARTICLE_COLUMNS, seeded
-from newslake.session import run_folder
+from newslake.session import fits_broadcast, run_folder
 from newslake.sources import staging
 from newslake.sources import warehouse as wh
 from newslake.sources.tables import raw_articles
@@ -50,7 +50,7 @@ def star_by_name(star: wh.Star) -> DataFrame:
     """Every fact with its dimension members shown by natural key."""
     joined = join_star(star)
     ext = star.extractors.select("extractor_id", "extractor_name")
-    joined = joined.join(F.broadcast(ext), "extractor_id", "left")
+    joined = joined.join(F.broadcast(ext) if fits_broadcast(ext) else ext, "extractor_id", "left")
     return joined.select(*NEW_ARTICLE_COLUMNS)
 
 
