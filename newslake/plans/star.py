@@ -16,7 +16,7 @@ from newslake.operators.clean import clean_rows
 from newslake.operators.warehouse import ClosedKeys, LoadResult, load_rows, validate
 from newslake.plans.cleaning import clean_all
 from newslake.plans.common import one_batch, resolve_batch, vocabulary
-from newslake.schemas import ARTICLE_COLUMNS, RAW_COLUMNS
+from newslake.schemas import ARTICLE_COLUMNS
 from newslake.session import materialize, run_folder
 from newslake.sources import staging
 from newslake.sources import warehouse as wh

@@ -11,7 +11,6 @@ the article table itself is the deduplication state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newslake.operators import listing as L
 from newslake.operators.clean import Vocabulary, clean_rows
