@@ -115,3 +115,21 @@ def test_distributed_extraction_accepts_plus_rejects_equal_all(spark):
     row = L.cards_to_raw_rows(ok).collect()[0]
     assert row.country == "Kenya" and row.batch_hour == 4 and row.batch_date == dt.date(2024, 1, 4)
     assert bad.select(F.col("missing")).first()[0] == ["image_url"]
+
+
+def test_frontier_templates_restart_per_catalog_row(spark):
+    catalog = spark.createDataFrame(
+        [
+            ("lagune_web", 0, "Bénin", "https://www.lagune-web.example/pays/benin/"),
+            ("lagune_web", 1, "Togo", "https://www.lagune-web.example/pays/togo/"),
+            ("hebdo_continental", 0, "Kenya", "https://hebdo-continental.example/pays/kenya/"),
+            ("sahel_brief", 0, "Chad", "https://www.sahel-brief.example/countries/chad"),
+        ],
+        "extractor string, item_pos int, country_name string, country_url string",
+    )
+    rows = {(r.extractor, r.item_pos, r.page_no): r.page_url for r in L.page_frontier(catalog, 3).collect()}
+    assert len(rows) == 12
+    assert rows[("lagune_web", 1, 1)] == "https://www.lagune-web.example/pays/togo/"
+    assert rows[("lagune_web", 1, 3)] == "https://www.lagune-web.example/pays/togo/page/3/"
+    assert rows[("hebdo_continental", 0, 2)] == "https://hebdo-continental.example/pays/kenya/?page=2"
+    assert rows[("sahel_brief", 0, 2)] == "https://www.sahel-brief.example/countries/chad/page/2"
