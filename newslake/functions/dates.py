@@ -41,12 +41,15 @@ MONTH_PREFIXES = [
     ("dec", 12),
 ]
 
+# Patterns end with \z (end of input): Java's $ also matches before a final
+# line terminator.
+
 # Largest epoch second that is still a valid calendar date (9999-12-31).
 _MAX_EPOCH_SECONDS = 253402300799
 
-_EPOCH_RE = r"^[0-9]+(\.[0-9]+)?$"
+_EPOCH_RE = r"^[0-9]+(\.[0-9]+)?\z"
 _ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ORDINAL_RE = r"(st|nd|rd|th|er)$"
+_ORDINAL_RE = r"(st|nd|rd|th|er)\z"
 
 
 def date_tokens(text: Column) -> Column:
@@ -57,7 +60,7 @@ def date_tokens(text: Column) -> Column:
 def day_number(day_part: Column) -> Column:
     """Day token without one ordinal suffix, as an int when it is 1-2 digits."""
     stripped = F.regexp_replace(day_part, _ORDINAL_RE, "")
-    return F.when(stripped.rlike(r"^[0-9]{1,2}$"), stripped.cast("int"))
+    return F.when(stripped.rlike(r"^[0-9]{1,2}\z"), stripped.cast("int"))
 
 
 def _prefix_map(length: int) -> Column:
@@ -75,7 +78,7 @@ def month_number(month_part: Column) -> Column:
     four-letter prefixes (juin, juil) first, then the three-letter ones.  Two
     map lookups keep the generated code small.
     """
-    token = F.regexp_replace(fold(month_part), r"\.$", "")
+    token = F.regexp_replace(fold(month_part), r"\.\z", "")
     return F.coalesce(
         F.try_element_at(_prefix_map(4), F.substring(token, 1, 4)),
         F.try_element_at(_prefix_map(3), F.substring(token, 1, 3)),
@@ -84,7 +87,7 @@ def month_number(month_part: Column) -> Column:
 
 def year_number(year_part: Column) -> Column:
     """Year token as an int when it is exactly four digits."""
-    return F.when(year_part.rlike(r"^[0-9]{4}$"), year_part.cast("int"))
+    return F.when(year_part.rlike(r"^[0-9]{4}\z"), year_part.cast("int"))
 
 
 def epoch_date(text: Column) -> Column:
@@ -150,10 +153,10 @@ def epoch_seconds_text(instant_text: Column) -> Column:
     time zone never matters.  Fractions of a second are dropped.
     """
     m = F.regexp_extract(
-        instant_text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$", 1
+        instant_text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z", 1
     )
     zone = F.regexp_extract(
-        instant_text, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$", 2
+        instant_text, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z", 2
     )
     offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
     text = F.concat(F.regexp_replace(m, " ", "T"), offset)

@@ -41,7 +41,7 @@ FILTERS = [
     ("source", "source_id", 16),
 ]
 TUPLE = [f"t_{fid}" for _, fid, _ in FILTERS]
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _given(c: Column) -> Column:

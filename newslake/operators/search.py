@@ -26,7 +26,7 @@ def _given(value) -> bool:
     return value is not None and value != ""
 
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def parse_bound(value: str) -> dt.date:
@@ -34,7 +34,7 @@ def parse_bound(value: str) -> dt.date:
     import re
 
     try:
-        if not re.match(DATE_TEXT, value):
+        if not re.fullmatch(DATE_TEXT, value):
             raise ValueError(value)
         return dt.datetime.strptime(value, "%Y-%m-%d").date()
     except (TypeError, ValueError) as e:

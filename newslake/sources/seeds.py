@@ -36,7 +36,7 @@ def lines_from_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     frames = []
     for dim, path in paths.items():
         text = spark.read.text(path, wholetext=True)
-        body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+        body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
         frames.append(
             text.select(F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")).select(
                 F.lit(dim).alias("dimension"), (F.col("pos") + 1).cast("int").alias("line_no"), "line"

@@ -85,6 +85,9 @@ def test_parse_dates(spark):
         "99999999999999999999": None,
         "2024-13-01": None,
         "1 janvier 24": None,
+        "1706745600\n": None,
+        "9 octobre 2024\n": None,
+        "9th\n October 2024": None,
     }
     got = _one(spark, list(cases), parse_date)
     assert got == list(cases.values())

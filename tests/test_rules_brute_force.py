@@ -34,8 +34,8 @@ def parse(text):
     tokens = text.split(" ")
     if len(tokens) < 3:
         return None
-    day = re.sub(r"(st|nd|rd|th|er)$", "", tokens[0])
-    month_tok = re.sub(r"\.$", "", fold_py(tokens[1]) or "")
+    day = re.sub(r"(st|nd|rd|th|er)\Z", "", tokens[0])
+    month_tok = re.sub(r"\.\Z", "", fold_py(tokens[1]) or "")
     month = next((n for p, n in MONTHS if month_tok.startswith(p)), None)
     if not re.fullmatch(r"[0-9]{1,2}", day) or month is None or not re.fullmatch(r"[0-9]{4}", tokens[2]):
         return None

@@ -149,3 +149,28 @@ def test_numbering_uses_no_single_partition_window(spark, seeds):
     rows = out.orderBy("seq").collect()
     assert [r.seq for r in rows] == list(range(1, 1001))
     assert [(r.k, r.id) for r in rows] == sorted((r.k, r.id) for r in rows)
+
+
+def test_seed_files_keep_line_order_quotes_and_blank_member(spark, workdir):
+    import os
+
+    from newslake.sources.seeds import lines_from_files, parse_seed_lines
+
+    paths = {}
+    for dim, text in {
+        "country": 'country_name,country_code\nnamibia,NA\n"sao tome & principe",ST\n,ZZ\n',
+        "category": "category_name\nsport\nmusic\n\n",
+    }.items():
+        paths[dim] = os.path.join(workdir, f"{dim}.csv")
+        with open(paths[dim], "w", encoding="utf-8") as fh:
+            fh.write(text)
+    members = parse_seed_lines(lines_from_files(spark, paths))
+    got = {(r.dimension, r.member_id): (r.name, r.code) for r in members.collect()}
+    assert got == {
+        ("country", 1): ("namibia", "NA"),
+        ("country", 2): ("sao tome & principe", "ST"),
+        ("country", 3): (None, "ZZ"),
+        ("category", 1): ("sport", None),
+        ("category", 2): ("music", None),
+        ("category", 3): (None, None),
+    }
