@@ -88,8 +88,3 @@ def fold_py(value: str | None) -> str | None:
     out = out.translate(str.maketrans(src, dst))
     out = "".join(ch for ch in out if not 0x300 <= ord(ch) <= 0x36F)
     return out or None
-
-
-def collapse_spaces(col: Column) -> Column:
-    """Replace every run of white space (no-break spaces included) by one space, then trim."""
-    return F.trim(F.regexp_replace(col, r"(?U)[\s\x{00A0}\x{202F}]+", " "))

@@ -46,7 +46,7 @@ def normalize_flat_feed(responses: DataFrame, keep: list[str] | None = None) ->
     parsed = responses.filter(F.col("extractor") == FLAT_FEED).select(
         "request_id",
         *keep,
-        F.when(F.ltrim(F.col("payload")).startswith("["), F.from_json("payload", FLAT_FEED_PAYLOAD)).alias("items"),
+        F.when(F.col("payload").rlike(r"^\s*\["), F.from_json("payload", FLAT_FEED_PAYLOAD)).alias("items"),
     )
     items = parsed.select("request_id", *keep, F.posexplode("items").alias("item_pos", "it"))
     return items.select(

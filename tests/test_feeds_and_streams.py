@@ -133,3 +133,12 @@ def test_raw_stream_absorbs_replayed_files(spark, small_dir, workdir):
     assert wh.read_table(spark, root, "article").count() == 2
     rejected = spark.read.parquet(os.path.join(root, "rejected"))
     assert [r.title for r in rejected.select("title").distinct().collect()] == ["c"]
+
+
+def test_flat_payload_with_leading_white_space(spark):
+    # A made-up payload with white space before the array.
+    payload = "\n  " + json.dumps([{"title": "A", "media": None, "datetime": "2024-01-07T19:01:43+01:00",
+                                    "desc": "d", "link": "l", "img": None}])
+    df = spark.createDataFrame([(9, "headline_feed", "en", "Mali", FROM, TO, payload)], SCHEMA)
+    rows = FD.normalize_flat_feed(df).collect()
+    assert len(rows) == 1 and rows[0].publication_date == "1704650503"
