@@ -133,3 +133,19 @@ def test_frontier_templates_restart_per_catalog_row(spark):
     assert rows[("lagune_web", 1, 3)] == "https://www.lagune-web.example/pays/togo/page/3/"
     assert rows[("hebdo_continental", 0, 2)] == "https://hebdo-continental.example/pays/kenya/?page=2"
     assert rows[("sahel_brief", 0, 2)] == "https://www.sahel-brief.example/countries/chad/page/2"
+
+
+def test_catalog_files_round_trip_both_layouts(spark, workdir):
+    from newslake.sources import catalog_io
+
+    rows = spark.createDataFrame(
+        [
+            ("lagune_web", 0, "Côte d’Ivoire", "https://l.example/a/", None),
+            ("lagune_web", 1, 'Name, with "quotes"', "https://l.example/b/", None),
+            ("sahel_brief", 0, " Burkina Faso", "https://s.example/burkina%20faso", "burkina%20faso"),
+        ],
+        "extractor string, item_pos int, country_name string, country_url string, country_identifier string",
+    )
+    paths = catalog_io.write_catalog(rows, workdir, {"lagune_web": "names", "sahel_brief": "identifiers"})
+    back = catalog_io.read_catalog(spark, paths, {"lagune_web": "names", "sahel_brief": "identifiers"})
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
