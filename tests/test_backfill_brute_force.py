@@ -64,3 +64,16 @@ def test_ids_follow_hour_then_natural_order(spark, data_root, folder):
     assert got_authors == authors
     got_sources = {r.source_name: r.source_id for r in result.star.sources.collect()}
     assert got_sources == sources
+
+
+def test_backfill_twice_into_one_warehouse_adds_nothing(spark, small_dir, workdir):
+    from newslake.plans.star import backfill
+    from newslake.sources import warehouse as wh
+
+    first, root = backfill(spark, small_dir, workdir)
+    before = {n: wh.read_table(spark, root, n).count() for n in ("article", "author", "source", "category")}
+    again, root2 = backfill(spark, small_dir, workdir)
+    assert root2 == root
+    assert again.new_facts.count() == 0
+    after = {n: wh.read_table(spark, root, n).count() for n in ("article", "author", "source", "category")}
+    assert after == before and before["article"] == first.new_facts.count()
