@@ -292,3 +292,15 @@ def load_into_warehouse(spark: SparkSession, root: str, clean: DataFrame, stable
     wh.append_table(result.new_categories, root, "category")
     wh.append_table(new_facts, root, "article")
     return new_facts
+
+
+def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality report: rejected cleaned rows per extractor and reason, with
+    the number of hours they came from (a row with two reasons counts under both)."""
+    keys = ClosedKeys.of(seeded(spark, data_dir))
+    checked = validate(cleaned_history(spark, data_dir), keys).filter(F.size("reasons") > 0)
+    per = checked.select("extractor", "batch_date", "batch_hour", F.explode("reasons").alias("reason"))
+    return per.groupBy("extractor", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("batch_date", "batch_hour").alias("hours"),
+    )

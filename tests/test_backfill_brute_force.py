@@ -77,3 +77,16 @@ def test_backfill_twice_into_one_warehouse_adds_nothing(spark, small_dir, workdi
     assert again.new_facts.count() == 0
     after = {n: wh.read_table(spark, root, n).count() for n in ("article", "author", "source", "category")}
     assert after == before and before["article"] == first.new_facts.count()
+
+
+def test_rejection_counts_match_validation(spark, small_dir):
+    from collections import Counter
+
+    from newslake.operators.warehouse import ClosedKeys, validate
+    from newslake.plans.star import rejection_counts
+
+    keys = ClosedKeys.of(seeded(spark, small_dir))
+    rows = validate(cleaned_history(spark, small_dir), keys).collect()
+    expected = Counter((r.extractor, reason) for r in rows for reason in r.reasons)
+    got = {(r.extractor, r.reason): r.rows for r in rejection_counts(spark, small_dir).collect()}
+    assert got == dict(expected) and got
