@@ -49,11 +49,12 @@ def _hour_path(root: str, batch_date, batch_hour: int) -> str:
 def _cluster(df: DataFrame, keys: list[str], files_per_folder: int) -> DataFrame:
     """Cluster rows by folder keys; with several files per folder, a salt from
     the row's content spreads one large (hot) folder over that many tasks."""
+    # A fixed partition count: adaptive coalescing would otherwise pack many
+    # small folders into one task, and the per-file commit cost runs serially.
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(files_per_folder))
     if files_per_folder <= 1:
-        return df.repartition(*keys)
+        return df.repartition(n, *keys)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_folder)))
-    # A fixed partition count, so adaptive coalescing cannot merge the salts back.
-    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(files_per_folder))
     return df.withColumn("__salt", salt).repartition(n, *keys, "__salt").drop("__salt")
 
 
