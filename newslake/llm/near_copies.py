@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.llm.components import connected_components
-from newslake.llm.words import gram_hashes, hashed_texts, mix, text_bytes
+from newslake.llm.words import gram_hashes, hashed_texts, mix, pieces
 from newslake.session import materialize
 
 BANDS, VALUES = 28, 5
@@ -59,20 +59,10 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _pieces(column):
-    sizes = np.cumsum(np.diff(text_bytes(column)[1]))
-    at = 0
-    while at < len(column):
-        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + _PIECE, "right")))
-        yield at, to - at
-        at = to
-
-
 def _signatures(words: int):
     def signatures(batches):
         for batch in batches:
-            for at, size in _pieces(batch.column(1)):
-                part = batch.slice(at, size)
+            for part in pieces(batch, 1, _PIECE):
                 sets = shingle_sets(part.column(1), words)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys = iter(band_keys([sets[i] for i in full]) if full else ())
@@ -94,8 +84,7 @@ def _signatures(words: int):
 def _sets(words: int):
     def sets(batches):
         for batch in batches:
-            for at, size in _pieces(batch.column(2)):
-                part = batch.slice(at, size)
+            for part in pieces(batch, 2, _PIECE):
                 found = shingle_sets(part.column(2), words)
                 yield pa.record_batch([part.column(0), part.column(1), pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["family", "id", "size", "shingles"])
 

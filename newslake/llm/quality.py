@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.llm.sampling import spread
-from newslake.llm.words import hash_words, mix, text_bytes, word_bounds
+from newslake.llm.words import hash_words, mix, pieces, text_bytes, word_bounds
 
 # Kinds of bytes, the alphabet of word shapes.
 LOWER, UPPER, DIGIT, STOP, MARK, OTHER = 1, 2, 3, 4, 5, 6
@@ -136,26 +136,15 @@ class QualityModel:
         return np.where(np.diff(first) > 0, 1 / (1 + np.exp(-np.clip(mean + self.bias, -30, 30))), 0.0)
 
 
-def _pieces(batch):
-    """Slices of an Arrow batch with a bounded number of bytes, one text at least."""
-    sizes = np.cumsum(np.diff(text_bytes(batch.column(1))[1]))
-    at = 0
-    while at < batch.num_rows:
-        done = sizes[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(sizes, done + _PIECE, "right")))
-        yield batch.slice(at, to - at)
-        at = to
-
-
 def _patterns(batches):
     for batch in batches:
-        for piece in _pieces(batch):
+        for piece in pieces(batch, 1, _PIECE):
             yield pa.record_batch([pa.array(vote_patterns(text_form(piece.column(1))[0]))], ["pattern"])
 
 
 def _examples(batches):
     for batch in batches:
-        for piece in _pieces(batch):
+        for piece in pieces(batch, 1, _PIECE):
             statistics, bins, first = text_form(piece.column(1))
             shares = [(np.bincount(bins[a:b], minlength=1 << BITS) / max(b - a, 1)).astype(np.float32) for a, b in zip(first, first[1:])]
             yield pa.record_batch([piece.column(0), pa.array(vote_patterns(statistics)), pa.array([s.tobytes() for s in shares])], ["id", "pattern", "shares"])
@@ -195,7 +184,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     def score(batches):
         for batch in batches:
-            for piece in _pieces(batch):
+            for piece in pieces(batch, 1, _PIECE):
                 _, bins, first = text_form(piece.column(1))
                 yield pa.record_batch([piece.column(0), pa.array(shared.value.scores(bins, first), pa.float64())], ["id", "score"])
 

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslake.llm.words import text_bytes
+from newslake.llm.words import pieces
 
 SPACE = "▁"  # stands for a space in pieces
 _PIECE = 1 << 22  # bytes of text encoded at a time
@@ -150,15 +150,6 @@ def _loaded(model: bytes) -> Subwords:
     return Subwords(model)
 
 
-def _slices(column):
-    sizes = np.cumsum(np.diff(text_bytes(column)[1]))
-    at = 0
-    while at < len(column):
-        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + _PIECE, "right")))
-        yield at, to - at
-        at = to
-
-
 def encode_subwords(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``tokens`` (array of piece ids) of every row's whole text.
 
@@ -171,8 +162,7 @@ def encode_subwords(docs: DataFrame, model_path: str | None = None, id_col: str
     def encode(batches):
         subwords = _loaded(shared.value)
         for batch in batches:
-            for at, size in _slices(batch.column(1)):
-                part = batch.slice(at, size)
+            for part in pieces(batch, 1, _PIECE):
                 found = subwords.encode(part.column(1).to_pylist())
                 offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))

@@ -12,10 +12,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -268,6 +270,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(score, f"id {kind}, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``limit`` or more, columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def acceptable(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decode = shared.value.decoder()
+        for texts in batches:
+            odd = odd_texts(pa.array(texts, pa.string(), from_pandas=True))
+            yield pd.Series([shared.value.score(text, o, decode) < limit for text, o in zip(texts, odd)], dtype=bool)
+
+    return docs.filter(acceptable(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+
+
 def document_toxicity(spark, data_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from the labels of three quarters of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -111,3 +111,13 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         out *= np.uint64(_BASE)
         out += words[k : k + total]
     return mix(out)
+
+
+def pieces(batch: pa.RecordBatch, column: int, size: int):
+    """Slices of an Arrow batch with about ``size`` bytes of text each, one row at least."""
+    ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, to - at)
+        at = to
