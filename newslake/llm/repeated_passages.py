@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from newslake.llm.words import gram_hashes, hashed_texts, mix, pieces
 
 # Words of a seed; a passage of the minimum length holds ``length - SEED + 1`` of them.
-SEED = 8
-_PIECE = 1 << 22  # bytes of text handled at a time
+SEED = 6
+_PIECE = 1 << 23  # bytes of text handled at a time
 
 
 def winnow(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +153,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # At most one row per piece of text has a key, however common the passage.
     others = F.count("*").over(Window.partitionBy("key"))
     repeated = seeds.withColumn("others", others).filter("known or others > 1").groupBy(F.col("id").alias("seed_id")).agg(F.collect_list("at").alias("seeds"))
-    # Both joins below read the same shuffled texts.
-    placed = named.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    # Both joins below read the same shuffled texts: Spark sees that the
+    # shuffles are one if nothing is renamed or cast before them.
+    placed = docs.select(id_col, text_col).filter(F.col(id_col).isNotNull()).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), id_col)
+    placed = placed.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     around = placed.join(repeated, F.col("id") == F.col("seed_id")).select("id", "text", "seeds")
     windows = around.mapInArrow(_windows(length), f"key long, place struct<id {kind}, at int>, run int")
     earliest = F.min("place").over(Window.partitionBy("key"))
