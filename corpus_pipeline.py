@@ -20,9 +20,8 @@ from newslake.session import run_folder
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic documents, judged by what the labelled ones have in common."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled_id"))
-    return drop_toxic(docs, fit_toxicity_model(labelled, label_col="label"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return drop_toxic(docs, fit_toxicity_model(docs, labels))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

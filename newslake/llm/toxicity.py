@@ -230,13 +230,16 @@ def _text_marks(decode):
     return marks
 
 
-def fit_toxicity_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000) -> ToxicityModel:
-    """Learn from rows labelled 0 or 1; rows with a null text or label teach nothing.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000) -> ToxicityModel:
+    """Learn from the rows of ``docs`` that ``labels`` marks 0 or 1; null texts and labels teach nothing.
 
     ``sample_rows`` bounds the rows learned from, shared evenly by both labels.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"), F.col(text_col).alias("text")).dropna(subset=["toxic", "text"])
-    sample = class_sample(rows, "id", "toxic", sample_rows)
+    marked = labels.select(F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("toxic")).dropna()
+    # The sample is bounded, so it is sent to the texts and not the other way round.
+    chosen = F.broadcast(class_sample(marked, "labelled_id", "toxic", sample_rows))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
+    sample = texts.join(chosen, F.col("id") == F.col("labelled_id"))
     # Letters are learned before anything is restored, so plain marks suffice here.
     marked = sample.select("toxic", "text").mapInArrow(_text_marks(_letters_only), "toxic boolean, marks array<string>").persist()
     counts = marked.select("toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
@@ -289,6 +292,6 @@ def document_toxicity(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels.filter(~held_out), "doc_id"))
+    model = fit_toxicity_model(docs, labels.filter(~held_out))
     found = score_toxicity(docs, model).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
