@@ -166,15 +166,16 @@ def fit_quality_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     if sample:
         sample.sort(key=lambda r: (r["id"] or "", r["pattern"]))
         x = np.array([np.frombuffer(r["shares"], np.float32) for r in sample])
-        y = np.array([good[r["pattern"]] for r in sample])
+        used = np.flatnonzero(x.any(axis=0))
+        x, y = x[:, used], np.array([good[r["pattern"]] for r in sample], dtype=np.float32)
         # Adaptive gradient steps on the logistic loss with a small ridge penalty.
-        w, b, past, past_b = np.zeros(x.shape[1]), 0.0, np.full(x.shape[1], 1e-8), 1e-8
-        for _ in range(300):
+        w, b, past, past_b = np.zeros(len(used), np.float32), np.float32(0), np.full(len(used), 1e-8, np.float32), np.float32(1e-8)
+        for _ in range(200):
             error = 1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) - y
-            step, step_b = x.T @ error / len(y) + 1e-6 * w, error.mean()
+            step, step_b = error @ x / np.float32(len(y)) + np.float32(1e-6) * w, error.mean()
             past, past_b = past + step**2, past_b + step_b**2
-            w, b = w - 1.0 * step / np.sqrt(past), b - 0.3 * step_b / np.sqrt(past_b)
-        model = QualityModel(w, float(b))
+            w, b = w - step / np.sqrt(past), b - np.float32(0.3) * step_b / np.sqrt(past_b)
+        model.weights[used], model.bias = w, float(b)
     return model
 
 
