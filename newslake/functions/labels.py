@@ -9,12 +9,17 @@ join when an alias table is too large to ship as a literal.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.functions.text import fold
 from newslake.session import bounded_rows
 
+# Longer rule lists are searched in an array rather than compiled one by one.
+MAX_COMPILED_RULES = 500
+
 # Region words that name no country; they become NULL (the row stays).
 REGION_WORDS = ["africa", "monde", "moyen-orient"]
 
@@ -45,11 +50,8 @@ def canonical_country_expr(label: Column, amap: Column) -> Column:
 
 
 def category_rule_list(rules: DataFrame) -> list[tuple[str, str, str | None]]:
-    """The ordered rules as (match_kind, label, category_name), checked for size."""
-    rows = bounded_rows(rules.select("rule_pos", "match_kind", "label", "category_name"), 10_000)
-    if rows is None:
-        raise ValueError("category rule list is too long to compile")
-    rows = sorted(rows, key=lambda r: r["rule_pos"])
+    """The ordered rules as (match_kind, label, category_name); the list is kept by hand."""
+    rows = sorted(rules.select("rule_pos", "match_kind", "label", "category_name").collect(), key=lambda r: r["rule_pos"])
     out = []
     for r in rows:
         if r["match_kind"] not in ("contains", "equals"):
@@ -61,6 +63,11 @@ def category_rule_list(rules: DataFrame) -> list[tuple[str, str, str | None]]:
 def canonical_category_expr(label: Column, rules: list[tuple[str, str, str | None]]) -> Column:
     """fold, then the first matching rule's category; no match passes through."""
     c = fold(label)
+    if len(rules) > MAX_COMPILED_RULES:
+        # One array literal instead of an expression per rule.
+        listed = F.from_json(F.lit(json.dumps([{"k": k, "l": t, "r": r} for k, t, r in rules])), "array<struct<k: string, l: string, r: string>>")
+        hit = F.try_element_at(F.filter(listed, lambda r: F.when(r["k"] == "contains", c.contains(r["l"])).otherwise(c == r["l"])), F.lit(1))
+        return F.when(hit.isNull(), c).otherwise(hit["r"])
     out = c
     for kind, text, result in reversed(rules):
         cond = c.contains(F.lit(text)) if kind == "contains" else (c == F.lit(text))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ _PUNCTUATION = {
 _EXPANSIONS = {"\u0153": "oe", "\u00e6": "ae", "\u00df": "ss"}
 
 # Combining diacritical marks left after lower-casing decomposed text.
-_COMBINING_MARKS = r"[\x{0300}-\x{036F}]"
+_COMBINING_MARKS = r"(?<=\p{IsLatin})[\u0300-\u036F]+"
 
 
 @lru_cache(maxsize=1)
@@ -86,5 +87,5 @@ def fold_py(value: str | None) -> str | None:
     for k, v in _EXPANSIONS.items():
         out = out.replace(k, v)
     out = out.translate(str.maketrans(src, dst))
-    out = "".join(ch for ch in out if not 0x300 <= ord(ch) <= 0x36F)
+    out = regex.sub(r"(?<=\p{Latin})[\u0300-\u036F]+", "", out)
     return out or None

@@ -147,10 +147,12 @@ def compile_selector(selector: str):
 
 
 def _descendants(node: Node):
-    for child in node.children:
-        if isinstance(child, Node):
-            yield child
-            yield from _descendants(child)
+    """Elements below ``node`` in document order; a loop, as pages may nest without end."""
+    stack = [c for c in reversed(node.children) if isinstance(c, Node)]
+    while stack:
+        current = stack.pop()
+        yield current
+        stack.extend(c for c in reversed(current.children) if isinstance(c, Node))
 
 
 def select(scope: Node, selector: str) -> list[Node]:
@@ -175,16 +177,13 @@ def text_of(node: Node | None) -> str | None:
     """Collapsed, trimmed text of all descendants outside script and style; '' -> None."""
     if node is None:
         return None
-    parts = []
-
-    def walk(n: Node):
-        for c in n.children:
-            if isinstance(c, str):
-                parts.append(c)
-            elif c.tag not in RAW_TEXT:
-                walk(c)
-
-    walk(node)
+    parts, stack = [], list(reversed(node.children))
+    while stack:
+        current = stack.pop()
+        if isinstance(current, str):
+            parts.append(current)
+        elif current.tag not in RAW_TEXT:
+            stack.extend(reversed(current.children))
     out = _WS.sub(" ", "".join(parts)).strip()
     return out or None
 
@@ -283,6 +282,14 @@ CARD_FIELDS = [
 ]
 
 
+def resolve_link(page_url: str | None, href: str) -> str | None:
+    """An absolute link, or None where the text is no link at all, such as ``http://[x``."""
+    try:
+        return urljoin(page_url or "", href)
+    except ValueError:
+        return None
+
+
 def read_field(scope: Node | None, rule: FieldRule, page_url: str) -> str | None:
     if scope is None:
         return None
@@ -296,7 +303,7 @@ def read_field(scope: Node | None, rule: FieldRule, page_url: str) -> str | None
     if value is None or value.strip() == "":
         return None
     if rule.kind == "link":
-        return urljoin(page_url or "", value.strip())
+        return resolve_link(page_url, value.strip())
     return value
 
 
@@ -332,7 +339,7 @@ def catalog_menu(html: str, page_url: str) -> list[dict]:
             {
                 "item_pos": pos,
                 "country_name": text_of(span),
-                "country_url": urljoin(page_url or "", href) if href is not None else None,
+                "country_url": resolve_link(page_url, href) if href is not None else None,
                 "country_identifier": None,
             }
         )

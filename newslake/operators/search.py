@@ -72,36 +72,44 @@ class SearchArgs:
 # --------------------------------------------------------------------------
 # Filters.
 
+# More matching members than this are joined instead of listed in the filter.
+MAX_LISTED_MEMBERS = 1000
 
-def _code_or_name(dim: DataFrame, id_col: str, name_col: str, code_col: str, value: str) -> list:
-    """Ids of closed-dimension members matching a two-letter code or a name (case-insensitive)."""
-    target = F.lower(F.lit(value))
+
+def _code_or_name(facts: DataFrame, dim: DataFrame, id_col: str, name_col: str, code_col: str, value: str) -> DataFrame:
+    """Facts of the members matching a two-letter code or a name (case-insensitive).
+
+    Few matches become a literal list, which reaches the file scan; many are joined.
+    """
     col = code_col if len(value) == 2 else name_col
-    rows = bounded_rows(dim.filter(F.lower(F.col(col)) == target).select(id_col))
+    members = dim.filter(F.lower(F.col(col)) == F.lower(F.lit(value))).select(id_col)
+    return _of_members(facts, members, id_col)
+
+
+def _of_members(facts: DataFrame, members: DataFrame, id_col: str) -> DataFrame:
+    rows = bounded_rows(members, MAX_LISTED_MEMBERS)
     if rows is None:
-        raise ValueError("too many matching members")
-    return [r[0] for r in rows]
+        return facts.join(members, id_col, "left_semi").select(*facts.columns)
+    return facts.filter(F.col(id_col).isin([r[0] for r in rows])) if rows else facts.limit(0)
 
 
 def filter_country(star: Star, facts: DataFrame, value: str | None) -> DataFrame:
     """Facts of one country given by code (two characters) or name; NULL/'' = all."""
     if not _given(value):
         return facts
-    ids = _code_or_name(star.countries, "country_id", "country_name", "country_code", value)
-    return facts.filter(F.col("country_id").isin(ids)) if ids else facts.limit(0)
+    return _code_or_name(facts, star.countries, "country_id", "country_name", "country_code", value)
 
 
 def filter_language(star: Star, facts: DataFrame, value: str | None) -> DataFrame:
     """Facts in one language given by code (two characters) or name; NULL/'' = all."""
     if not _given(value):
         return facts
-    ids = _code_or_name(star.languages, "lang_id", "lang_name", "lang_code", value)
-    return facts.filter(F.col("lang_id").isin(ids)) if ids else facts.limit(0)
+    return _code_or_name(facts, star.languages, "lang_id", "lang_name", "lang_code", value)
 
 
 def _name_semi(facts: DataFrame, dim: DataFrame, id_col: str, name_col: str, value: str) -> DataFrame:
     members = dim.filter(F.lower(F.col(name_col)) == F.lower(F.lit(value))).select(id_col)
-    return facts.join(members, id_col, "left_semi")
+    return _of_members(facts, members, id_col)
 
 
 def filter_by_name(

@@ -78,52 +78,53 @@ def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]
 
 
 # --------------------------------------------------------------------------
-# Closed dimensions: literal maps.
+# Closed dimensions.
 
 
 @dataclass
 class ClosedKeys:
-    """Name/code -> id maps of the closed dimensions, built from size-checked rows."""
+    """Ids of the closed dimensions by name or code.
 
-    country: dict
+    A dimension small enough is a literal map (``maps``), so resolving it costs
+    no join; a larger one is joined (``tables``).  A NULL country is the
+    dimension's NULL member.
+    """
+
+    maps: dict[str, dict]
+    tables: dict[str, DataFrame]
     null_country_id: int | None
-    language: dict
-    extractor: dict
 
     @classmethod
     def of(cls, star: Star) -> "ClosedKeys":
-        countries = bounded_rows(star.countries.select("country_id", "country_name"))
-        languages = bounded_rows(star.languages.select("lang_id", "lang_code"))
-        extractors = bounded_rows(star.extractors.select("extractor_id", "extractor_name"))
-        if countries is None or languages is None or extractors is None:
-            raise ValueError("closed dimension too large to resolve by literal")
-        cmap = {r["country_name"]: r["country_id"] for r in countries if r["country_name"] is not None}
-        null_ids = [r["country_id"] for r in countries if r["country_name"] is None]
-        return cls(
-            cmap,
-            null_ids[0] if null_ids else None,
-            {r["lang_code"]: r["lang_id"] for r in languages if r["lang_code"] is not None},
-            {r["extractor_name"]: r["extractor_id"] for r in extractors if r["extractor_name"] is not None},
-        )
-
-    @staticmethod
-    def _lookup(mapping: dict, col: Column) -> Column:
-        if not mapping:
-            return F.lit(None).cast("long")
-        pairs = []
-        for k, v in mapping.items():
-            pairs += [F.lit(k), F.lit(int(v)).cast("long")]
-        return F.try_element_at(F.create_map(*pairs), col)
-
-    def country_id(self, country: Column) -> Column:
+        members = {
+            "country_id": star.countries.select(F.col("country_name").alias("key"), F.col("country_id").alias("id")),
+            "lang_id": star.languages.select(F.col("lang_code").alias("key"), F.col("lang_id").alias("id")),
+            "extractor_id": star.extractors.select(F.col("extractor_name").alias("key"), F.col("extractor_id").alias("id")),
+        }
+        null_country = members["country_id"].filter("key is null").select("id").first()
+        maps, tables = {}, {}
+        for name, df in members.items():
+            named = df.filter("key is not null")
+            rows = bounded_rows(named)
+            if rows is None:
+                tables[name] = named
+            else:
+                maps[name] = {r["key"]: r["id"] for r in rows}
+        return cls(maps, tables, null_country[0] if null_country else None)
+
+    def resolve(self, df: DataFrame, country: str, lang: str, extractor: str) -> DataFrame:
+        """Add ``country_id``, ``lang_id`` and ``extractor_id``, NULL where unknown."""
+        for name, col in (("country_id", country), ("lang_id", lang), ("extractor_id", extractor)):
+            if name in self.tables:
+                keyed = self.tables[name].select(F.col("key").alias("__key"), F.col("id").alias(name))
+                df = df.join(keyed, F.col(col) == F.col("__key"), "left").drop("__key")
+            elif self.maps[name]:
+                pairs = [x for k, v in self.maps[name].items() for x in (F.lit(k), F.lit(int(v)).cast("long"))]
+                df = df.withColumn(name, F.try_element_at(F.create_map(*pairs), F.col(col)))
+            else:
+                df = df.withColumn(name, F.lit(None).cast("long"))
         null_id = F.lit(self.null_country_id).cast("long")
-        return F.when(country.isNull(), null_id).otherwise(self._lookup(self.country, country))
-
-    def lang_id(self, lang: Column) -> Column:
-        return self._lookup(self.language, lang)
-
-    def extractor_id(self, extractor: Column) -> Column:
-        return self._lookup(self.extractor, extractor)
+        return df.withColumn("country_id", F.when(F.col(country).isNull(), null_id).otherwise(F.col("country_id")))
 
 
 # --------------------------------------------------------------------------
@@ -139,12 +140,12 @@ REASONS = [
 ]
 
 
-def rejection_reasons(keys: ClosedKeys) -> Column:
-    """Array of the constraint failures of a cleaned row, in a fixed order."""
+def rejection_reasons() -> Column:
+    """Array of the constraint failures of a cleaned row with resolved keys, in a fixed order."""
     checks = [
-        (F.col("country").isNotNull() & keys.country_id(F.col("country")).isNull(), "unknown_country"),
-        (keys.lang_id(F.col("lang")).isNull(), "unknown_language"),
-        (keys.extractor_id(F.col("extractor")).isNull(), "unknown_extractor"),
+        (F.col("country").isNotNull() & F.col("country_id").isNull(), "unknown_country"),
+        (F.col("lang_id").isNull(), "unknown_language"),
+        (F.col("extractor_id").isNull(), "unknown_extractor"),
         (F.coalesce(F.char_length("author_name") > MAX_NAME_CHARS, F.lit(False)), "author_too_long"),
         (F.coalesce(F.char_length("category") > MAX_NAME_CHARS, F.lit(False)), "category_too_long"),
         (F.coalesce(F.char_length("source") > MAX_NAME_CHARS, F.lit(False)), "source_too_long"),
@@ -154,7 +155,8 @@ def rejection_reasons(keys: ClosedKeys) -> Column:
 
 def validate(clean: DataFrame, keys: ClosedKeys) -> DataFrame:
     """Add ``reasons``: empty for rows the star accepts."""
-    return clean.withColumn("reasons", rejection_reasons(keys))
+    resolved = keys.resolve(clean, "country", "lang", "extractor")
+    return resolved.select(*clean.columns, rejection_reasons().alias("reasons"))
 
 
 # --------------------------------------------------------------------------
@@ -253,14 +255,7 @@ def keyed_rows(accepted: DataFrame, star: Star, keys: ClosedKeys) -> DataFrame:
         F.col("extractor").alias("extractor_name"),
         F.col("source").alias("source_name"),
     )
-    df = df.withColumns(
-        {
-            "country_id": keys.country_id(F.col("country_name")),
-            "lang_id": keys.lang_id(F.col("lang_code")),
-            "extractor_id": keys.extractor_id(F.col("extractor_name")),
-        }
-    )
-    return df
+    return keys.resolve(df, "country_name", "lang_code", "extractor_name")
 
 
 def identities(keyed: DataFrame) -> DataFrame:

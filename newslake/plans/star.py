@@ -116,14 +116,8 @@ def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of every distinct cleaned (country, lang, extractor) combination."""
     keys = ClosedKeys.of(seeded(spark, data_dir))
     combos = cleaned_history(spark, data_dir).select("country", "lang", "extractor").distinct()
-    return combos.select(
-        "country",
-        "lang",
-        "extractor",
-        keys.country_id(F.col("country")).alias("country_id"),
-        keys.lang_id(F.col("lang")).alias("lang_id"),
-        keys.extractor_id(F.col("extractor")).alias("extractor_id"),
-    )
+    resolved = keys.resolve(combos, "country", "lang", "extractor")
+    return resolved.select("country", "lang", "extractor", "country_id", "lang_id", "extractor_id")
 
 
 # --------------------------------------------------------------------------
@@ -140,12 +134,14 @@ def backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> tup
     cleaned = clean_all(spark, data_dir, work=f"{root}/_work")
     existing_root = f"{root}/warehouse"
     stored = wh.read_star(spark, existing_root)
-    if stored.countries.limit(1).count() == 0:
-        stored = seeded(spark, data_dir)
-        for name in ("country", "language", "category", "extractor"):
-            wh.append_table(stored.table(name), existing_root, name)
+    seeds = seeded(spark, data_dir)
+    for name in ("country", "language", "category", "extractor"):
+        # Each table for itself: an earlier run may have stopped between them.
+        if stored.table(name).isEmpty():
+            wh.append_table(seeds.table(name), existing_root, name)
+            stored = stored.with_table(name, seeds.table(name))
     result = load_rows(stored, cleaned, stable_input=True)
-    result.rejected.write.mode("append").parquet(f"{existing_root}/rejected")
+    wh.quarantine(result.rejected, existing_root)
     wh.append_table(result.new_authors, existing_root, "author")
     wh.append_table(result.new_sources, existing_root, "source")
     wh.append_table(result.new_categories, existing_root, "category")
@@ -247,28 +243,37 @@ def new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_one_hour(spark, data_dir).hour.new_facts.select(*NEW_ARTICLE_COLUMNS)
 
 
-def load_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows one hour adds to the star of the earlier hours."""
-    return load_one_hour(spark, data_dir).hour.new_facts.select(*ARTICLE_COLUMNS)
+def _load_staged_hour(spark: SparkSession, data_dir: str, batch, root: str | None, rows: DataFrame, work: str) -> DataFrame:
+    """Write one hour's cleaned rows, read them back and load them into the star at ``root``."""
+    staging.write_clean_batches(rows, f"{work}/clean")
+    clean = staging.read_clean_batch(spark, f"{work}/clean", *batch)
+    root = root or f"{work}/warehouse"
+    if wh.read_star(spark, root).countries.isEmpty():
+        wh.write_star(build_star(spark, data_dir, before=batch).star, root)
+    return load_into_warehouse(spark, root, clean, stable_input=True).select(*ARTICLE_COLUMNS)
+
 
+def load_hour(spark: SparkSession, data_dir: str, batch=None, root: str | None = None) -> DataFrame:
+    """The fact rows one cleaned hour adds to the star stored at ``root``.
 
-def run_hour(spark: SparkSession, data_dir: str, batch=None) -> DataFrame:
+    Where ``root`` holds no star yet, that of all earlier hours is written
+    first.  Loading an hour again adds nothing and returns no rows.
+    """
+    batch = resolve_batch(spark, data_dir, batch)
+    rows = one_batch(cleaned_history(spark, data_dir), batch)
+    return _load_staged_hour(spark, data_dir, batch, root, rows, run_folder(spark, "load-hour"))
+
+
+def run_hour(spark: SparkSession, data_dir: str, batch=None, root: str | None = None) -> DataFrame:
     """One named hour end to end: stage, read, clean, write, read back, load.
 
-    The star of the earlier hours is written first; the hour's rejects,
-    new members and facts are appended to it.  Re-running the hour against
-    that warehouse adds nothing.
+    ``root`` is as in ``load_hour``; running the hour again changes no table.
     """
     batch = resolve_batch(spark, data_dir, batch)
     work = run_folder(spark, "run-hour")
-    raw_root, clean_root, root = f"{work}/raw", f"{work}/clean", f"{work}/warehouse"
-    staging.write_raw_batches(one_batch(raw_articles(spark, data_dir), batch), raw_root)
-    staged = staging.read_raw_batch(spark, raw_root, *batch)
-    staging.write_clean_batches(clean_rows(staged, vocabulary(spark, data_dir)), clean_root)
-    clean = staging.read_clean_batch(spark, clean_root, *batch)
-    before = build_star(spark, data_dir, before=batch)
-    wh.write_star(before.star, root)
-    return load_into_warehouse(spark, root, clean, stable_input=True).select(*ARTICLE_COLUMNS)
+    staging.write_raw_batches(one_batch(raw_articles(spark, data_dir), batch), f"{work}/raw")
+    staged = staging.read_raw_batch(spark, f"{work}/raw", *batch)
+    return _load_staged_hour(spark, data_dir, batch, root, clean_rows(staged, vocabulary(spark, data_dir)), work)
 
 
 def load_into_warehouse(spark: SparkSession, root: str, clean: DataFrame, stable_input: bool = False) -> DataFrame:
@@ -285,7 +290,7 @@ def load_into_warehouse(spark: SparkSession, root: str, clean: DataFrame, stable
     ]
     stored = wh.read_articles_in_months(spark, root, months)
     result = load_rows(star, clean, stored_facts=stored, stable_input=stable_input)
-    result.rejected.write.mode("append").parquet(f"{root}/rejected")
+    wh.quarantine(result.rejected, root)
     new_facts = materialize(result.new_facts)
     wh.append_table(result.new_authors, root, "author")
     wh.append_table(result.new_sources, root, "source")

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "newslake") -> SparkSession:
-    """Create or fetch a session with the settings the jobs expect."""
-    spark = (
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "newslake") -> SparkSession:
+    """Create or fetch a session with the settings the jobs expect.
+
+    Without ``shuffle_partitions`` the cluster's own setting stays.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -26,8 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Listing pages are large rows: keep page-parsing batches small.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -46,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return (sc.getCheckpointDir() or conf).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="newslake-ckpt-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

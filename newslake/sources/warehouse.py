@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.session import materialize
 from newslake.schemas import (
     ARTICLE_COLUMNS,
     ARTICLE_SCHEMA,
@@ -112,6 +113,25 @@ def append_table(df: DataFrame, root: str, name: str) -> None:
         writer_df.write.mode("append").parquet(f"{root}/{name}")
 
 
+def quarantine(rejected: DataFrame, root: str) -> None:
+    """Append rejected rows that the quarantine doesn't hold yet.
+
+    Only stored rows of the same hours are compared, so loading an hour again
+    adds none.
+    """
+    spark, path = rejected.sparkSession, f"{root}/rejected"
+    rejected = materialize(rejected)
+    try:
+        stored = spark.read.schema(rejected.schema).parquet(path)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        hours = rejected.select("batch_date", "batch_hour").distinct()
+        stored = stored.join(hours, ["batch_date", "batch_hour"], "left_semi").select(*rejected.columns)
+        rejected = materialize(rejected.subtract(stored))
+    rejected.write.mode("append").parquet(path)
+
+
 def write_star(star: Star, root: str) -> None:
     """Create every table of the star (dimensions first, facts last)."""
     for name in TABLES:
