@@ -8,6 +8,7 @@ to one hour on top of the star of the earlier hours.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,21 @@ def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Stars already built in this application, by input folder and cut-off hour.
 # Their tables are checkpointed, so later queries in the same session read
-# them instead of loading the history again (the input tables are immutable).
+# them instead of loading the history again, as long as the input files stay.
 _BUILT: dict = {}
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """A fingerprint of the input files' paths, sizes and times."""
+    names = ("raw_articles", "country_aliases", "category_rules", "dimension_files")
+    files = [read_table(spark, data_dir, n).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for n in names]
+    files = reduce(DataFrame.union, files).distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def build_star(spark: SparkSession, data_dir: str, before=None) -> LoadResult:
     """The star after loading every hour (or every hour before ``before``) in order."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), before)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), before, _input_state(spark, data_dir))
     if key not in _BUILT:
         _BUILT[key] = _build_star(spark, data_dir, before)
     return _BUILT[key]

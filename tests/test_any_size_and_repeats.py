@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newslake.functions import labels, text
 from newslake.operators import search, warehouse
 from newslake.operators.html_cards import PROFILES, extract_cards
-from newslake.plans import star
+from newslake.plans import pages, reports, star
 from newslake.sources import warehouse as stored
 
 
@@ -76,3 +76,20 @@ def test_the_quarantine_takes_each_row_once(spark, workdir):
         stored.quarantine(rows, workdir)
     stored.quarantine(rows.withColumn("batch_hour", F.lit(3)), workdir)
     assert spark.read.parquet(f"{workdir}/rejected").count() == 4
+
+
+def test_reports_account_for_every_article(spark, small_dir):
+    articles = star.build_star(spark, small_dir).star.articles
+    total, with_url = articles.count(), articles.filter("url is not null").count()
+    pairs = reports.search_by_source_counts(spark, small_dir)
+    assert pairs.agg(F.sum("articles")).first()[0] == total
+    assert pairs.count() == pairs.select("source_name", "country_code").distinct().count()
+    current = reports.current_articles(spark, small_dir).persist()
+    assert current.agg(F.sum("versions")).first()[0] == with_url
+    newest = articles.groupBy("url").agg(F.max("article_id").alias("article_id"))
+    assert current.join(newest, ["url", "article_id"]).count() == current.count()
+    assert current.filter("country_codes <> array_sort(country_codes) or size(country_codes) = 0").isEmpty()
+
+
+def test_hourly_collection_keeps_to_its_hour(spark, small_dir):
+    assert pages.hourly_collect_and_load(spark, small_dir).count() > 0
