@@ -12,8 +12,9 @@ With 28 bands of 5 values a pair of similarity 0.8 is missed with a chance of
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,9 +99,16 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     pass over their elements; in a family of near copies few are left soon.
     """
     sizes = np.array([len(s) for s in sets])
-    elements = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    # Elements become places among all distinct ones, in half the memory.
+    elements = np.concatenate(sets)
+    elements.sort()
+    distinct = elements[np.append(True, elements[1:] != elements[:-1])]
+    elements = np.empty(len(elements), dtype=np.int32)
     own = np.split(elements, np.cumsum(sizes)[:-1])
-    marked = np.zeros(elements.max() + 1, dtype=bool)
+    for places, found in zip(own, sets):
+        places[:] = np.searchsorted(distinct, found)
+    marked = np.zeros(len(distinct), dtype=bool)
+    del distinct
     left, links = np.arange(len(sets)), []
     pool, starts = elements, np.cumsum(sizes) - sizes
     reached: list[int] = []
@@ -127,13 +135,17 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _family_links(percent: int):
-    def family_links(rows: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        for _, family in rows.groupby("family"):
-            ids = family["id"].tolist()
-            found = links_within([np.frombuffer(s, np.uint64) for s in family["shingles"]], percent)
-            links.extend((ids[a], ids[b]) for a, b in found)
-        return pd.DataFrame(links, columns=["a", "b"])
+    def family_links(rows: pa.Table) -> pa.Table:
+        places = defaultdict(list)
+        for place, family in enumerate(rows["family"].to_pylist()):
+            places[family].append(place)
+        shingles = [s for chunk in rows["shingles"].chunks for s in chunk]  # views, not copies
+        a, b = [], []
+        for family in places.values():
+            found = links_within([np.frombuffer(shingles[i].as_buffer(), np.uint64) for i in family], percent)
+            a.extend(family[one] for one, _ in found)
+            b.extend(family[other] for _, other in found)
+        return pa.table({"a": rows["id"].take(pa.array(a, pa.int64())), "b": rows["id"].take(pa.array(b, pa.int64()))})
 
     return family_links
 
@@ -169,7 +181,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     dealt = sets.join(totals, "family").withColumn("block", block).withColumn("other", other)
     shared = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(F.xxhash64("family"))
     dealt = dealt.select("family", "id", "shingles", shared.alias("task"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = dealt.groupBy("task", "low", "high").applyInPandas(_family_links(percent), f"a {kind}, b {kind}")
+    links = dealt.groupBy("task", "low", "high").applyInArrow(_family_links(percent), f"a {kind}, b {kind}")
     groups = connected_components(links)
     named = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("root", "id").alias("group_id"))
     # Equal sets may belong to a large part of all rows; that join's hot key is split at run time.

@@ -281,8 +281,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", li
     def acceptable(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decode = shared.value.decoder()
         for texts in batches:
-            odd = odd_texts(pa.array(texts, pa.string(), from_pandas=True))
-            yield pd.Series([shared.value.score(text, o, decode) < limit for text, o in zip(texts, odd)], dtype=bool)
+            fine = []
+            for at in range(0, len(texts), 200):
+                part = texts.iloc[at : at + 200]
+                odd = odd_texts(pa.array(part, pa.string(), from_pandas=True))
+                fine.extend(shared.value.score(text, o, decode) < limit for text, o in zip(part, odd))
+            yield pd.Series(fine, dtype=bool)
 
     return docs.filter(acceptable(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
 
