@@ -177,7 +177,13 @@ def _lookup(df: DataFrame, dim: DataFrame, id_col: str, small_left: bool = False
         return df.join(F.broadcast(dim), id_col, "left")
     if fits_broadcast(dim):
         return df.join(F.broadcast(dim), id_col, "left")
-    return df.join(dim, id_col, "left")
+    # Very many facts share the member without any name: they need no join.
+    names = [F.col(c) for c in dim.columns if c != id_col]
+    unnamed = F.coalesce(*(c.cast("string") for c in names)).isNull()
+    members = [r[0] for r in dim.filter(unnamed).select(id_col).limit(1).collect()]
+    alone = F.col(id_col).isNull() | F.col(id_col).isin(members) if members else F.col(id_col).isNull()
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in dim.schema if f.name != id_col}
+    return df.filter(~alone).join(dim.filter(~unnamed), id_col, "left").unionByName(df.filter(alone).withColumns(empty))
 
 
 def join_star(star: Star, facts: DataFrame | None = None, page: bool = False) -> DataFrame:

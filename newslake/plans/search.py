@@ -65,7 +65,9 @@ def filter_date_range(spark: SparkSession, data_dir: str, start: str = "2024-02-
 
 def order_articles(spark: SparkSession, data_dir: str, order_by: str = "publication_date", order: str = "desc") -> DataFrame:
     star = full_star(spark, data_dir)
-    return S.order_articles(star.articles, order_by, order).select("position", "article_id", "publication_date")
+    # Numbering stores its rows: leave the texts out.
+    facts = star.articles.select("article_id", "publication_date")
+    return S.order_articles(facts, order_by, order).select("position", "article_id", "publication_date")
 
 
 def paginate_articles(spark: SparkSession, data_dir: str, limit: int = 10, offset: int = 20) -> DataFrame:

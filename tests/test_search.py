@@ -67,6 +67,17 @@ def test_date_range_needs_both_bounds(star):
         S.filter_date_range(star.articles, "2024-13-01", "2024-12-31")
 
 
+def test_display_names_without_broadcast(star, monkeypatch):
+    """Large dimensions are shuffled, but never the facts that name no author or source."""
+    columns = ["article_id", "author_name", "author_url", "category_name", "country_name", "country_code", "lang_name", "source_name"]
+    small = sorted(map(tuple, S.join_star(star).select(columns).collect()), key=lambda r: r[0])
+    monkeypatch.setattr(S, "fits_broadcast", lambda dim: False)
+    large = S.join_star(star)
+    assert sorted(map(tuple, large.select(columns).collect()), key=lambda r: r[0]) == small
+    assert len(small) == 21
+    assert "Union" in large._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_order_and_pages_tile(star):
     ordered = S.order_articles(star.articles).orderBy("position").collect()
     assert [r.position for r in ordered] == list(range(1, 22))
