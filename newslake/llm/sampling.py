@@ -16,12 +16,14 @@ def spread(key: Column) -> Column:
 def class_sample(rows: DataFrame, key: str, label: str, size: int) -> DataFrame:
     """About ``size`` rows in all, shared evenly among the labels, chosen by a hash of ``key``.
 
-    A label with fewer rows than its share keeps all of them.  The labels
-    themselves are counted over all rows; at most 1,000 distinct ones are used.
+    A label with fewer rows than its share keeps all of them.  The column
+    ``weight`` says how many rows each one stands for.  The labels themselves
+    are counted over all rows; at most 1,000 distinct ones are used.
     """
     counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect()
     if not counts:
         return rows.limit(0)
     share = size / len(counts)
     rates = F.create_map(*(F.lit(x) for c in counts for x in (c[label], share / c["count"])))
-    return rows.filter(spread(F.col(key)) < F.try_element_at(rates, F.col(label)))
+    rate = F.try_element_at(rates, F.col(label))
+    return rows.filter(spread(F.col(key)) < rate).withColumn("weight", F.greatest(F.lit(1.0), 1 / rate))

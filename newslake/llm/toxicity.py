@@ -176,31 +176,31 @@ class ToxicityModel:
         return 1 - (1 - self.base) * math.exp(-sum(self.weights[m] for m in found))
 
 
-def learn_marks(examples: list[tuple[bool, set[str]]]) -> tuple[dict[str, float], float]:
+def learn_marks(examples: list[set[str]], counts: dict[str, tuple[int, int]], toxic_count: int, clean_count: int) -> tuple[dict[str, float], float]:
     """Choose marks one by one, each time the one that explains the most toxic texts not yet explained.
 
-    Copies of one toxic text are explained by its first mark, so their harmless
-    words never become marks.
+    ``examples`` are the marks of a sample of the toxic texts.  ``counts`` says
+    how many toxic and clean ones of all labelled texts hold a mark, so what a
+    mark is worth doesn't depend on the sample.  Copies of one toxic text are
+    explained by its first mark, so their harmless words never become marks.
     """
-    holders, clean = defaultdict(set), Counter()
-    for i, (toxic, marks) in enumerate(examples):
+    holders = defaultdict(set)
+    for i, marks in enumerate(examples):
         for mark in marks:
-            if toxic:
-                holders[mark].add(i)
-            else:
-                clean[mark] += 1
-    open_texts = {i for i, (toxic, _) in enumerate(examples) if toxic}
-    toxic_count, total = len(open_texts), len(examples)
+            holders[mark].add(i)
+    open_texts = set(range(len(examples)))
+    # Each text of the sample stands for so many; clean counts are brought to its scale.
+    weight = max(toxic_count, 1) / max(len(examples), 1)
     weights = {}
-    precision = {m: len(h) / (len(h) + clean[m] + 0.02) for m, h in holders.items()}
-    share = max(toxic_count, 1) / max(total, 1)
+    precision = {m: counts[m][0] / (sum(counts[m]) + 0.02) for m in holders}
+    share = max(toxic_count, 1) / max(toxic_count + clean_count, 1)
 
     def evidence(mark: str) -> float:
         """Log-likelihood ratio of a mark over the texts that are still open."""
         p = min(precision[mark], 0.999)
         if p <= share:
             return 0.0
-        return len(holders[mark] & open_texts) * math.log(p / share) + clean[mark] * math.log((1 - p) / max(1 - share, 1e-9))
+        return len(holders[mark] & open_texts) * math.log(p / share) + counts[mark][1] / weight * math.log((1 - p) / max(1 - share, 1e-9))
 
     while open_texts and holders:
         best = max(holders, key=lambda m: (evidence(m), len(holders[m]), m))
@@ -210,9 +210,10 @@ def learn_marks(examples: list[tuple[bool, set[str]]]) -> tuple[dict[str, float]
         open_texts -= holders.pop(best)
     # Marks that are as reliable, though other marks explain their texts too.
     for mark, texts in holders.items():
-        if precision[mark] > 0.99 and len(texts) >= 0.02 * toxic_count and len(texts) >= 5:
+        if precision[mark] > 0.99 and len(texts) >= 0.02 * len(examples) and len(texts) >= 5:
             weights[mark] = -math.log(1 - precision[mark])
-    return weights, min(0.25, (len(open_texts) + 0.5) / (total - toxic_count + len(open_texts) + 1))
+    unexplained = len(open_texts) * weight
+    return weights, min(0.25, (unexplained + 0.5) / (clean_count + unexplained + 1))
 
 
 def _letters_only(word: str) -> str:
@@ -230,29 +231,54 @@ def _text_marks(decode):
     return marks
 
 
+def _count_marks(decode, listed: frozenset[str]):
+    """Counts, per task, the toxic and the clean texts that hold each listed mark."""
+
+    def count(batches):
+        toxic, clean = Counter(), Counter()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                for label, text, odd in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), odd_texts(part.column(1))):
+                    counted = toxic if label else clean
+                    counted.update(marks_of(plain_words(text, odd, decode)) & listed)
+                    counted[""] += 1  # all texts
+        names = sorted(toxic.keys() | clean.keys())
+        yield pa.record_batch([pa.array(names, pa.string()), pa.array([toxic[m] for m in names], pa.int64()), pa.array([clean[m] for m in names], pa.int64())], ["mark", "toxic", "clean"])
+
+    return count
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000) -> ToxicityModel:
     """Learn from the rows of ``docs`` that ``labels`` marks 0 or 1; null texts and labels teach nothing.
 
-    ``sample_rows`` bounds the rows learned from, shared evenly by both labels.
+    ``sample_rows`` bounds the rows in which marks are looked for, shared evenly
+    by both labels.  How reliable a mark is, is counted over all labelled rows.
     """
-    marked = labels.select(F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("toxic")).dropna()
+    labelled = labels.select(F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("toxic")).dropna()
     # The sample is bounded, so it is sent to the texts and not the other way round.
-    chosen = F.broadcast(class_sample(marked, "labelled_id", "toxic", sample_rows))
+    chosen = class_sample(labelled, "labelled_id", "toxic", sample_rows)
+    stands_for = {r["toxic"]: r["weight"] for r in chosen.groupBy("toxic").agg(F.max("weight").alias("weight")).collect()}
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
-    sample = texts.join(chosen, F.col("id") == F.col("labelled_id"))
+    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
     # Letters are learned before anything is restored, so plain marks suffice here.
     marked = sample.select("toxic", "text").mapInArrow(_text_marks(_letters_only), "toxic boolean, marks array<string>").persist()
     counts = marked.select("toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     counts = counts.persist()
     words = counts.filter("mark like '% ' and length(mark) > 2").orderBy(F.desc(F.col("toxic") + F.col("clean")), "mark").limit(20_000).collect()
     letters = LetterModel.fit({r["mark"][:-1]: r["toxic"] + r["clean"] for r in words})
-    best = counts.filter("toxic >= 3 and toxic > 2 * clean").orderBy(F.desc(F.col("toxic") - 2 * F.col("clean")), "mark").limit(MAX_MARKS)
-    chosen = {r["mark"] for r in best.select("mark").collect()}
-    listed = F.array(*(F.lit(m) for m in sorted(chosen))) if chosen else F.array().cast("array<string>")
-    examples = marked.select("toxic", F.array_intersect("marks", listed).alias("marks")).collect()
+    surplus = F.col("toxic") * stands_for.get(True, 1.0) - 2 * F.col("clean") * stands_for.get(False, 1.0)
+    listed = frozenset(r["mark"] for r in counts.filter("toxic >= 3").orderBy(F.desc(surplus), "mark").limit(MAX_MARKS).select("mark").collect())
+    everywhere = texts.join(labelled, F.col("id") == F.col("labelled_id")).select("toxic", "text")
+    everywhere = everywhere.mapInArrow(_count_marks(_letters_only, listed), "mark string, toxic long, clean long").groupBy("mark").agg(F.sum("toxic"), F.sum("clean"))
+    found = {mark: (toxic, clean) for mark, toxic, clean in everywhere.collect()}
+    toxic_count, clean_count = found.pop("", (0, 0))
+    found = {mark: (toxic, clean) for mark, (toxic, clean) in found.items() if toxic > 2 * clean}
+    known = F.array(*(F.lit(m) for m in sorted(found))) if found else F.array().cast("array<string>")
+    examples = marked.filter("toxic").select(F.array_intersect("marks", known).alias("marks")).collect()
     marked.unpersist()
     counts.unpersist()
-    weights, base = learn_marks([(r["toxic"], set(r["marks"])) for r in examples])
+    weights, base = learn_marks([set(r["marks"]) for r in examples], found, toxic_count, clean_count)
     return ToxicityModel(weights, base, letters)
 
 

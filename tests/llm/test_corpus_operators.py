@@ -220,3 +220,15 @@ def test_disguised_words_are_restored():
         assert toxicity.restore(disguised, letters) == "nasty"
     decode = lambda word: toxicity.restore(word, letters)
     assert "villain" in toxicity.plain_words("you v i l l a i n there", True, decode)
+
+
+def test_clean_texts_stay_however_few_are_sampled(spark):
+    """A word that half of its holders use harmlessly marks nothing, even if few clean texts are looked at."""
+    rows = [(i, f"reply number{i} " + ("nasty" if i % 5 < 3 else "plain"), 1) for i in range(200)]
+    rows += [(i, f"{'reply' if i % 10 == 0 else 'story'} number{i} plain", 0) for i in range(200, 2200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for sample_rows in (10_000, 400):
+        model = toxicity.fit_toxicity_model(docs, docs, sample_rows=sample_rows)
+        kept = toxicity.drop_toxic(docs, model)
+        assert kept.filter("toxic = 0").count() == 2000
+        assert kept.filter("toxic = 1").count() == 80
