@@ -37,6 +37,10 @@ EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»
 DROP, REPEAT = 10.0, 1.0
 SPACED = re.compile(r"(?<!\S)\w(?:[\s.\-_*]+\w){3,}(?!\S)")
 THRICE = re.compile(r"([^\W\d_])\1\1")
+# Letters that a letter's chance depends on; with fewer, words can't be told from their parts.
+CONTEXT = 4
+# Distinct words whose letters are counted at a time.
+MAX_WORDS = 100_000
 # Lengths of the word beginnings that may mark a toxic text; whole words count too.
 BEGINNINGS = (4, 5, 7)
 # At most so many candidate marks are weighed, those with the most evidence.
@@ -45,49 +49,63 @@ MAX_MARKS = 5000
 EVIDENCE = 9.0
 
 
+def letter_sequences(words: dict[str, int]) -> Counter:
+    """How often each letter follows the ``CONTEXT`` before it; ``^`` opens a word and ``$`` ends it."""
+    found = Counter()
+    for word, count in words.items():
+        padded = "^" * CONTEXT + word + "$"
+        for i in range(len(word) + 1):
+            found[padded[i : i + CONTEXT + 1]] += count
+    return found
+
+
 @dataclass
 class LetterModel:
-    """Log-probabilities of a letter after the two before it, backed off to one and none."""
+    """Chances of a letter after those before it; the rarer these are, the more count shorter contexts."""
 
-    pairs: dict = field(default_factory=dict)
-    letters: dict = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)
+    contexts: dict[str, tuple[int, int]] = field(default_factory=dict)  # occurrences and distinct next letters
 
     @classmethod
     def fit(cls, words: dict[str, int]) -> LetterModel:
-        """Learn from words with their counts; ``^`` opens a word and ``$`` ends it."""
-        triples, pairs, singles = Counter(), Counter(), Counter()
-        for word, count in words.items():
-            padded = f"^^{word}$"
-            weight = math.log1p(count)
-            for i in range(2, len(padded)):
-                triples[padded[i - 2 : i + 1]] += weight
-                pairs[padded[i - 1 : i + 1]] += weight
-                singles[padded[i]] += weight
-        total = sum(singles.values()) or 1.0
-        before2, before1 = Counter(), Counter()
-        for gram, n in triples.items():
-            before2[gram[:2]] += n
-        for gram, n in pairs.items():
-            before1[gram[0]] += n
-        letters = {c: (n + 0.1) / (total + 10) for c, n in singles.items()}
-        chance1 = {g: 0.8 * n / before1[g[0]] + 0.2 * letters[g[1]] for g, n in pairs.items()}
-        chance2 = {g: math.log(0.8 * n / before2[g[:2]] + 0.2 * chance1[g[1:]]) for g, n in triples.items()}
-        return cls({**chance2, **{g: math.log(0.2 * p) for g, p in chance1.items()}}, {c: math.log(0.04 * p) for c, p in letters.items()})
+        """Learn from words with their counts."""
+        return cls.of_sequences(letter_sequences(words))
+
+    @classmethod
+    def of_sequences(cls, sequences: dict[str, int]) -> LetterModel:
+        counts, contexts = {}, {}
+        while sequences:
+            counts.update(sequences)
+            shorter = Counter()
+            for letters, n in sequences.items():
+                total, kinds = contexts.get(letters[:-1], (0, 0))
+                contexts[letters[:-1]] = total + n, kinds + 1
+                if len(letters) > 1:
+                    shorter[letters[1:]] += n
+            sequences = shorter
+        return cls(counts, contexts)
 
     def cost(self, before: str, letter: str) -> float:
-        found = self.pairs.get(before + letter)
-        if found is None:
-            found = self.pairs.get(before[-1] + letter)
-        return -(self.letters.get(letter, -12.0) if found is None else found)
+        chance = 1e-5
+        for start in range(len(before), -1, -1):
+            found = self.contexts.get(before[start:])
+            if found is None:
+                break
+            total, kinds = found
+            chance = (self.counts.get(before[start:] + letter, 0) + kinds * chance) / (total + kinds)
+        return -math.log(chance)
+
+    def decoder(self):
+        return lru_cache(maxsize=1 << 16)(lambda word: restore(word, self))
 
 
 def restore(word: str, model: LetterModel) -> str:
     """The likeliest plain word behind a lower-cased one.
 
-    A state is the last two letters of the plain word, so the pass is linear in
+    A state is the last few letters of the plain word, so the pass is linear in
     the word's length.
     """
-    states = {"^^": (0.0, None)}  # last letters: cost and chain of letters so far
+    states = {"^" * CONTEXT: (0.0, None)}  # last letters: cost and chain of letters so far
     previous = ""
     for sign in word:
         if sign.isalpha():
@@ -99,7 +117,7 @@ def restore(word: str, model: LetterModel) -> str:
             for letter, extra in choices:
                 after, total = before, cost + extra
                 if letter:
-                    after, total = before[-1] + letter, total + model.cost(before, letter)
+                    after, total = before[1:] + letter, total + model.cost(before, letter)
                 if after not in following or total < following[after][0]:
                     following[after] = (total, (chain, letter) if letter else chain)
         states, previous = following, sign
@@ -167,9 +185,6 @@ class ToxicityModel:
     base: float
     letters: LetterModel
 
-    def decoder(self):
-        return lru_cache(maxsize=1 << 16)(lambda word: restore(word, self.letters))
-
     def score(self, text: str | None, odd: bool, decode) -> float:
         """Chance that a text is toxic; an empty one has the score of a text without marks."""
         found = marks_of(plain_words(text or "", odd, decode)) & self.weights.keys()
@@ -216,12 +231,29 @@ def learn_marks(examples: list[set[str]], counts: dict[str, tuple[int, int]], to
     return weights, min(0.25, (unexplained + 0.5) / (clean_count + unexplained + 1))
 
 
-def _letters_only(word: str) -> str:
-    return "".join(c for c in word if c.isalpha())
-
-
-def _text_marks(decode):
+def _count_letters(batches):
+    def counted(words):
+        plain = Counter()
+        for word, count in words.items():
+            word = word.strip(EDGES)
+            if word.isalpha():
+                plain[word] += count
+        found = letter_sequences(plain)
+        return pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["letters", "n"])
+
+    words = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            words.update(text.as_py().lower().split())
+            if len(words) > MAX_WORDS:
+                yield counted(words)
+                words.clear()
+    yield counted(words)
+
+
+def _text_marks(letters):
     def marks(batches):
+        decode = letters.value.decoder()
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
@@ -231,10 +263,11 @@ def _text_marks(decode):
     return marks
 
 
-def _count_marks(decode, listed: frozenset[str]):
+def _count_marks(letters, listed: frozenset[str]):
     """Counts, per task, the toxic and the clean texts that hold each listed mark."""
 
     def count(batches):
+        decode = letters.value.decoder()
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
@@ -253,7 +286,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     """Learn from the rows of ``docs`` that ``labels`` marks 0 or 1; null texts and labels teach nothing.
 
     ``sample_rows`` bounds the rows in which marks are looked for, shared evenly
-    by both labels.  How reliable a mark is, is counted over all labelled rows.
+    by both labels.  How reliable a mark is, is counted over all labelled rows,
+    and letters are learned from the words of all of ``docs``.
     """
     labelled = labels.select(F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("toxic")).dropna()
     # The sample is bounded, so it is sent to the texts and not the other way round.
@@ -261,16 +295,16 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     stands_for = {r["toxic"]: r["weight"] for r in chosen.groupBy("toxic").agg(F.max("weight").alias("weight")).collect()}
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
     sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
-    # Letters are learned before anything is restored, so plain marks suffice here.
-    marked = sample.select("toxic", "text").mapInArrow(_text_marks(_letters_only), "toxic boolean, marks array<string>").persist()
+    sequences = texts.select("text").mapInArrow(_count_letters, "letters string, n long").groupBy("letters").agg(F.sum("n").alias("n")).toArrow()
+    letters = LetterModel.of_sequences(dict(zip(sequences["letters"].to_pylist(), sequences["n"].to_pylist())))
+    shared = docs.sparkSession.sparkContext.broadcast(letters)
+    marked = sample.select("toxic", "text").mapInArrow(_text_marks(shared), "toxic boolean, marks array<string>").persist()
     counts = marked.select("toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     counts = counts.persist()
-    words = counts.filter("mark like '% ' and length(mark) > 2").orderBy(F.desc(F.col("toxic") + F.col("clean")), "mark").limit(20_000).collect()
-    letters = LetterModel.fit({r["mark"][:-1]: r["toxic"] + r["clean"] for r in words})
     surplus = F.col("toxic") * stands_for.get(True, 1.0) - 2 * F.col("clean") * stands_for.get(False, 1.0)
     listed = frozenset(r["mark"] for r in counts.filter("toxic >= 3").orderBy(F.desc(surplus), "mark").limit(MAX_MARKS).select("mark").collect())
     everywhere = texts.join(labelled, F.col("id") == F.col("labelled_id")).select("toxic", "text")
-    everywhere = everywhere.mapInArrow(_count_marks(_letters_only, listed), "mark string, toxic long, clean long").groupBy("mark").agg(F.sum("toxic"), F.sum("clean"))
+    everywhere = everywhere.mapInArrow(_count_marks(shared, listed), "mark string, toxic long, clean long").groupBy("mark").agg(F.sum("toxic"), F.sum("clean"))
     found = {mark: (toxic, clean) for mark, toxic, clean in everywhere.collect()}
     toxic_count, clean_count = found.pop("", (0, 0))
     found = {mark: (toxic, clean) for mark, (toxic, clean) in found.items() if toxic > 2 * clean}
@@ -288,7 +322,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     def score(batches):
         model = shared.value
-        decode = model.decoder()
+        decode = model.letters.decoder()
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
@@ -305,7 +339,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", li
 
     @F.pandas_udf("boolean")
     def acceptable(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode = shared.value.decoder()
+        decode = shared.value.letters.decoder()
         for texts in batches:
             fine = []
             for at in range(0, len(texts), 200):

@@ -232,3 +232,10 @@ def test_clean_texts_stay_however_few_are_sampled(spark):
         kept = toxicity.drop_toxic(docs, model)
         assert kept.filter("toxic = 0").count() == 2000
         assert kept.filter("toxic = 1").count() == 80
+
+
+def test_letters_are_learned_from_unlabelled_texts_too(spark):
+    """The made-up word stands in texts without a label only."""
+    rows = [(i, "tell all well hello", i % 2) for i in range(20)] + [(i, "xilo", None) for i in range(20, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.restore("x1lo", toxicity.fit_toxicity_model(docs, docs).letters) == "xilo"
