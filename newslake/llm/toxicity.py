@@ -1,9 +1,9 @@
 """Toxicity scoring of texts, disguised words included.
 
 Words that look disguised ("1d.i0t", "idiooot", "i d i o t") are restored first: each
-is a noisy form of a plain word, every sign stands for one of a few letters or
-for nothing, and a Viterbi pass finds the likeliest letters under a character
-language model.  The restored text is scored by word beginnings that mark toxic
+is a noisy form of plain words, every sign stands for one of a few letters or
+for nothing, a gap between single signs may end a word or not, and a Viterbi
+pass finds the likeliest letters and word ends under a character language model.  The restored text is scored by word beginnings that mark toxic
 texts, learned from labelled rows.
 """
 
@@ -35,12 +35,17 @@ LEADING = "$@!|+"
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»“”„‘’…–—¿¡"
 # Costs in nats of a sign that stands for nothing and of dropping a repeated letter.
 DROP, REPEAT = 10.0, 1.0
-SPACED = re.compile(r"(?<!\S)\w(?:[\s.\-_*]+\w){3,}(?!\S)")
-THRICE = re.compile(r"([^\W\d_])\1\1")
+# Three or more single signs with gaps between; marks around them don't belong to them.
+_SINGLE = r"(?:[^\W_]|[@$!|+€(<](?=[\s.\-_*]+[^\W_]))"
+SPACED = re.compile(rf"(?<![^\W_]){_SINGLE}(?:[\s.\-_*]+{_SINGLE}){{2,}}(?![^\W_])")
+GAP = re.compile(r"[\s.\-_*]+")
+TWICE = re.compile(r"([^\W\d_])\1")
 # Letters that a letter's chance depends on; with fewer, words can't be told from their parts.
 CONTEXT = 4
 # Distinct words whose letters are counted at a time.
-MAX_WORDS = 100_000
+MAX_WORDS = 300_000
+# First bytes of letters and digits; other signs beyond ASCII count as well.
+_LETTERS = np.array([chr(b).isalnum() if b < 128 else b >= 0xC3 and b != 0xE2 for b in range(256)])
 # Lengths of the word beginnings that may mark a toxic text; whole words count too.
 BEGINNINGS = (4, 5, 7)
 # At most so many candidate marks are weighed, those with the most evidence.
@@ -49,9 +54,9 @@ MAX_MARKS = 5000
 EVIDENCE = 9.0
 
 
-def letter_sequences(words: dict[str, int]) -> Counter:
+def letter_sequences(words: dict[str, int]) -> dict[str, int]:
     """How often each letter follows the ``CONTEXT`` before it; ``^`` opens a word and ``$`` ends it."""
-    found = Counter()
+    found = defaultdict(int)
     for word, count in words.items():
         padded = "^" * CONTEXT + word + "$"
         for i in range(len(word) + 1):
@@ -96,32 +101,44 @@ class LetterModel:
         return -math.log(chance)
 
     def decoder(self):
-        return lru_cache(maxsize=1 << 16)(lambda word: restore(word, self))
+        """``restore`` with a memory of words and of letters' costs."""
+        cost = lru_cache(maxsize=1 << 17)(self.cost)
+        return lru_cache(maxsize=1 << 16)(lambda word: restore(word, self, cost))
 
 
-def restore(word: str, model: LetterModel) -> str:
-    """The likeliest plain word behind a lower-cased one.
+def restore(word: str, model: LetterModel, cost_of=None) -> str:
+    """The likeliest plain word behind a lower-cased one; a space in it may end a word or mean nothing.
 
     A state is the last few letters of the plain word, so the pass is linear in
     the word's length.
     """
+    cost_of = cost_of or model.cost
     states = {"^" * CONTEXT: (0.0, None)}  # last letters: cost and chain of letters so far
     previous = ""
     for sign in word:
-        if sign.isalpha():
-            choices = [(sign, 0.0)] + ([("", REPEAT)] if sign == previous else [])
-        else:
-            choices = [(c, 0.0) for c in SIGNS.get(sign, "")] + [("", DROP if sign in SIGNS else 0.0)]
+        letters = sign if sign.isalpha() else SIGNS.get(sign, "")
+        choices = [(c, 0.0) for c in letters]
+        if not letters:
+            choices.append(("", 0.0))
+        elif sign == previous:
+            choices.append(("", REPEAT))
+        elif not sign.isalpha():
+            choices.append(("", DROP))
+        if sign == " ":
+            choices.append((" ", 0.0))
+        previous = sign if letters else previous
         following = {}
         for before, (cost, chain) in states.items():
             for letter, extra in choices:
                 after, total = before, cost + extra
-                if letter:
-                    after, total = before[1:] + letter, total + model.cost(before, letter)
+                if letter == " ":
+                    after, total = "^" * CONTEXT, total + cost_of(before, "$")
+                elif letter:
+                    after, total = before[1:] + letter, total + cost_of(before, letter)
                 if after not in following or total < following[after][0]:
                     following[after] = (total, (chain, letter) if letter else chain)
-        states, previous = following, sign
-    _, chain = min((cost + model.cost(before, "$"), chain or ()) for before, (cost, chain) in states.items())
+        states = following
+    _, chain = min((cost + cost_of(before, "$"), chain or ()) for before, (cost, chain) in states.items())
     letters = []
     while chain:
         chain, letter = chain
@@ -129,27 +146,26 @@ def restore(word: str, model: LetterModel) -> str:
     return "".join(reversed(letters))
 
 
-def odd_texts(texts: pa.Array) -> np.ndarray:
-    """Which texts hold a letter three times in a row or four one-letter words in a row."""
+def spaced_texts(texts: pa.Array) -> np.ndarray:
+    """Which texts may hold single signs in a row: three words with one letter or digit each at most."""
     data, offsets = text_bytes(texts)
     flags = np.zeros(len(offsets) - 1, dtype=bool)
-    if len(data) > 2:
-        thrice = np.flatnonzero((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (data[2:] >= 65))
-        flags[np.searchsorted(offsets, thrice, "right") - 1] = True
-        starts, ends, _ = word_bounds(data, offsets)
-        if len(starts) > 3:
-            short = np.concatenate([[0], np.cumsum(ends - starts <= 2)])
-            runs = np.flatnonzero(short[4:] - short[:-4] == 4)
-            flags[np.searchsorted(offsets, starts[runs], "right") - 1] = True
+    starts, ends, _ = word_bounds(data, offsets)
+    if len(starts) > 2:
+        letters = np.concatenate([[0], np.cumsum(_LETTERS[data], dtype=np.int32)])
+        short = np.concatenate([[0], np.cumsum(letters[ends] - letters[starts] <= 1)])
+        runs = np.flatnonzero(short[3:] - short[:-3] == 3)
+        flags[np.searchsorted(offsets, starts[runs], "right") - 1] = True
     return flags
 
 
-def plain_words(text: str, odd: bool, decode) -> set[str]:
+def plain_words(text: str, spaced: bool, decode) -> set[str]:
     """The distinct lower-case words of a text, disguised ones restored by ``decode``."""
     text = text.lower()
     out = set()
-    if odd:
-        out.update(decode("".join(c for c in m[0] if c.isalnum())) for m in SPACED.finditer(text))
+    if spaced:
+        for run in SPACED.finditer(text):
+            out.update(decode(GAP.sub(" ", run[0])).split())
     for word in set(text.split()):
         if not word.isalpha():
             core = word.strip(EDGES)
@@ -163,7 +179,7 @@ def plain_words(text: str, odd: bool, decode) -> set[str]:
                 out.update(re.findall(r"[^\W\d_]{3,}", core))
                 continue
             word = core
-        if odd and THRICE.search(word):
+        if TWICE.search(word):
             out.add(decode(word))
         out.add(word)
     return out
@@ -185,9 +201,9 @@ class ToxicityModel:
     base: float
     letters: LetterModel
 
-    def score(self, text: str | None, odd: bool, decode) -> float:
+    def score(self, text: str | None, spaced: bool, decode) -> float:
         """Chance that a text is toxic; an empty one has the score of a text without marks."""
-        found = marks_of(plain_words(text or "", odd, decode)) & self.weights.keys()
+        found = marks_of(plain_words(text or "", spaced, decode)) & self.weights.keys()
         return 1 - (1 - self.base) * math.exp(-sum(self.weights[m] for m in found))
 
 
@@ -257,7 +273,7 @@ def _text_marks(letters):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                found = [sorted(marks_of(plain_words(t, o, decode))) for t, o in zip(part.column(1).to_pylist(), odd_texts(part.column(1)))]
+                found = [sorted(marks_of(plain_words(t, o, decode))) for t, o in zip(part.column(1).to_pylist(), spaced_texts(part.column(1)))]
                 yield pa.record_batch([part.column(0), pa.array(found, pa.list_(pa.string()))], ["toxic", "marks"])
 
     return marks
@@ -272,9 +288,9 @@ def _count_marks(letters, listed: frozenset[str]):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                for label, text, odd in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), odd_texts(part.column(1))):
+                for label, text, spaced in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), spaced_texts(part.column(1))):
                     counted = toxic if label else clean
-                    counted.update(marks_of(plain_words(text, odd, decode)) & listed)
+                    counted.update(marks_of(plain_words(text, spaced, decode)) & listed)
                     counted[""] += 1  # all texts
         names = sorted(toxic.keys() | clean.keys())
         yield pa.record_batch([pa.array(names, pa.string()), pa.array([toxic[m] for m in names], pa.int64()), pa.array([clean[m] for m in names], pa.int64())], ["mark", "toxic", "clean"])
@@ -326,7 +342,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                scores = [model.score(t, o, decode) for t, o in zip(part.column(1).to_pylist(), odd_texts(part.column(1)))]
+                scores = [model.score(t, s, decode) for t, s in zip(part.column(1).to_pylist(), spaced_texts(part.column(1)))]
                 yield pa.record_batch([part.column(0), pa.array(scores, pa.float64())], ["id", "score"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
@@ -344,8 +360,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", li
             fine = []
             for at in range(0, len(texts), 200):
                 part = texts.iloc[at : at + 200]
-                odd = odd_texts(pa.array(part, pa.string(), from_pandas=True))
-                fine.extend(shared.value.score(text, o, decode) < limit for text, o in zip(part, odd))
+                spaced = spaced_texts(pa.array(part, pa.string(), from_pandas=True))
+                fine.extend(shared.value.score(text, s, decode) < limit for text, s in zip(part, spaced))
             yield pd.Series(fine, dtype=bool)
 
     return docs.filter(acceptable(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))

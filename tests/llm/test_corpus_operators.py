@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -239,3 +240,12 @@ def test_letters_are_learned_from_unlabelled_texts_too(spark):
     rows = [(i, "tell all well hello", i % 2) for i in range(20)] + [(i, "xilo", None) for i in range(20, 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     assert toxicity.restore("x1lo", toxicity.fit_toxicity_model(docs, docs).letters) == "xilo"
+
+
+def test_spaced_and_doubled_letters_are_restored():
+    """Made-up disguises; gaps between single signs may or may not end a word."""
+    letters = toxicity.LetterModel.fit({"a": 90, "what": 40, "villain": 9, "bad": 9, "silly": 5, "nasty": 9, "plain": 50, "words": 50})
+    for text, word in (("what a v i l l a i n", "villain"), ("n a s t y.", "nasty"), ("(b a d)!!", "bad"), ("b @ d", "bad"), ("naasty", "nasty")):
+        spaced = toxicity.spaced_texts(pa.array([text]))[0]
+        assert word in toxicity.plain_words(text, spaced, letters.decoder()), text
+    assert toxicity.restore("a v i l l a i n", letters) == "a villain"
