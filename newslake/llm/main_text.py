@@ -9,6 +9,7 @@ element that holds them all is the article.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,6 +27,17 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 MAIN = frozenset(["article", "main"])
 # Elements that hold a single block of text.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr address summary".split())
+# Elements that end those named first, unless one of those named last began in between.
+ENDS = {
+    "p": (("p",), None),
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    "option": (("option",), ("select", "datalist", "optgroup")),
+    "optgroup": (("option", "optgroup"), ("select",)),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    "tr": (("tr", "td", "th"), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr", "td", "th"), ("table",))),
+}
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 # Words in class or id names that mark what surrounds an article.
 AROUND = frozenset(
@@ -45,6 +57,7 @@ class Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [("", 0)]  # tag and element number
+        self.places = defaultdict(list)  # where in it each tag stands
         self.parents, self.names = [-1], [""]
         self.silent = 0  # depth at which silence began, 0 if none
         self.text, self.tags = [], 0
@@ -70,9 +83,10 @@ class Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        if tag == "p" and self.open[-1][0] == "p":
-            self.open.pop()
+        if tag in ENDS:
+            self.end_before(*ENDS[tag])
         if tag not in INLINE:
+            self.places[tag].append(len(self.open))
             self.parents.append(self.open[-1][1])
             self.names.append(tag)
             self.open.append((tag, len(self.parents) - 1))
@@ -96,12 +110,23 @@ class Lines(HTMLParser):
         if tag in INLINE or tag in VOID:
             return
         self.end_line()
-        for at in range(len(self.open) - 1, max(0, len(self.open) - 64), -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                if at <= self.silent:
-                    self.silent = 0
-                break
+        if self.places[tag]:
+            self.close_from(self.places[tag][-1])
+
+    def end_before(self, tags, within):
+        """End open ``tags`` that began after the last of ``within``; without these, only the innermost element."""
+        last = lambda tag: self.places[tag][-1] if self.places[tag] else 0
+        floor = max(map(last, within)) if within else max(len(self.open) - 2, 0)
+        found = [at for at in map(last, tags) if at > floor]
+        if found:
+            self.close_from(min(found))
+
+    def close_from(self, at: int):
+        for tag, _ in self.open[at:]:
+            self.places[tag].pop()
+        del self.open[at:]
+        if at <= self.silent:
+            self.silent = 0
 
     def handle_data(self, data):
         if not self.silent:

@@ -249,3 +249,9 @@ def test_spaced_and_doubled_letters_are_restored():
         spaced = toxicity.spaced_texts(pa.array([text]))[0]
         assert word in toxicity.plain_words(text, spaced, letters.decoder()), text
     assert toxicity.restore("a v i l l a i n", letters) == "a villain"
+
+
+@pytest.mark.parametrize("around", ["<select>{}</select>", "<aside><ul>{}</ul></aside>", "<nav><table>{}</table></nav>", "<nav><dl>{}</dl></nav>"])
+@pytest.mark.parametrize("item", ["<option>x", "<li>x", "<tr><td>x", "<dt>x<dd>y"])
+def test_main_text_after_many_unclosed_items(around, item):
+    assert main_text.main_text(f"<body>{around.format(item * 100)}<p>The article itself.</p></body>") == "The article itself."
