@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -51,6 +52,20 @@ SIGMA = 1.0
 THRESHOLD = 0.5
 
 
+@dataclass
+class Marked:
+    """An element whose names say that it surrounds an article, which its lines may refute."""
+
+    depth: int
+    outer: int  # the marked element around it, -1 if none
+    in_main: bool
+    first: int  # its first line, and the one after its last
+    mains: int  # article and main elements before it, then within it
+    last: int = -1
+    own_mains: int = 0  # those in no other marked element within it
+    holds_main: bool = False  # a main element, of which a page has one
+
+
 class Lines(HTMLParser):
     """Blocks of text with the tags beside them and the element that holds them."""
 
@@ -59,6 +74,9 @@ class Lines(HTMLParser):
         self.open = [("", 0)]  # tag and element number
         self.places = defaultdict(list)  # where in it each tag stands
         self.parents, self.names = [-1], [""]
+        self.marked: list[Marked] = []
+        self.inside = -1  # the innermost open marked element, -1 if none
+        self.mains = self.free_mains = 0  # article and main elements, and those in no marked element
         self.silent = 0  # depth at which silence began, 0 if none
         self.text, self.tags = [], 0
         self.lines: list[tuple[str, int, int]] = []  # text, tags, element
@@ -92,16 +110,28 @@ class Lines(HTMLParser):
             self.open.append((tag, len(self.parents) - 1))
         if self.silent and tag in MAIN and self.open[self.silent][0] in ("nav", "header", "form", "head"):
             self.silent = 0
-        elif not self.silent and tag not in INLINE and self.surrounds(tag, dict(attrs)):
-            self.silent = len(self.open) - 1
+        elif not self.silent and tag not in INLINE:
+            attrs = dict(attrs)
+            if self.surrounds(tag, attrs):
+                self.silent = len(self.open) - 1
+            elif tag not in MAIN and tag not in ("html", "body", "header") and self.named_around(attrs):
+                in_main = any(self.places[name] for name in MAIN)
+                self.marked.append(Marked(len(self.open) - 1, self.inside, in_main, len(self.lines), self.mains))
+                self.inside = len(self.marked) - 1
+        if tag in MAIN and not self.silent:
+            self.mains += 1
+            if self.inside < 0:
+                self.free_mains += 1
+            else:
+                self.marked[self.inside].own_mains += 1
+                self.marked[self.inside].holds_main |= tag == "main"
 
     def surrounds(self, tag: str, attrs: dict) -> bool:
         if tag in SILENT or "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES:
             return True
-        if tag in MAIN or tag in ("html", "body"):
-            return False
-        if tag == "header":
-            return not any(name in MAIN for name, _ in self.open)
+        return tag == "header" and not any(self.places[name] for name in MAIN)
+
+    def named_around(self, attrs: dict) -> bool:
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
         return not AROUND.isdisjoint(WORDS.findall(names))
 
@@ -127,6 +157,42 @@ class Lines(HTMLParser):
         del self.open[at:]
         if at <= self.silent:
             self.silent = 0
+        while self.inside >= 0 and self.marked[self.inside].depth >= at:
+            self.end_marked()
+
+    def end_marked(self):
+        ended = self.marked[self.inside]
+        ended.last, ended.mains = len(self.lines), self.mains - ended.mains
+        self.inside = ended.outer
+        if ended.holds_main and self.inside >= 0:
+            self.marked[self.inside].holds_main = True
+
+    def drop_surroundings(self):
+        """Drop the lines of marked elements, save those that hold the article.
+
+        That is one with the page's main element, with its only articles, or with
+        most of its text, where text counts the more the fewer tags it has.
+        """
+        while self.inside >= 0:
+            self.end_marked()
+        worth = np.cumsum([0.0] + [len(text) ** 2 / max(tags, 1) for text, tags, _ in self.lines])
+        spared, dropped = set(), np.zeros(len(self.lines), dtype=bool)
+        for number, m in enumerate(self.marked):
+            if m.outer >= 0 and m.outer not in spared:
+                continue
+            most = 2 * (worth[m.last] - worth[m.first]) > worth[-1]
+            if m.holds_main or m.mains and not self.free_mains or most and (m.in_main or not self.free_mains):
+                spared.add(number)
+                self.free_mains += m.own_mains
+            else:
+                dropped[m.first : m.last] = True
+        kept, beside = [], 0
+        for (text, tags, element), gone in zip(self.lines, dropped):
+            beside += tags
+            if not gone:
+                kept.append((text, beside, element))
+                beside = 0
+        self.lines = kept
 
     def handle_data(self, data):
         if not self.silent:
@@ -151,6 +217,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    page.drop_surroundings()
     if not page.lines:
         return ""
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines])

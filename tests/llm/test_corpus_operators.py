@@ -255,3 +255,14 @@ def test_spaced_and_doubled_letters_are_restored():
 @pytest.mark.parametrize("item", ["<option>x", "<li>x", "<tr><td>x", "<dt>x<dd>y"])
 def test_main_text_after_many_unclosed_items(around, item):
     assert main_text.main_text(f"<body>{around.format(item * 100)}<p>The article itself.</p></body>") == "The article itself."
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "post no-comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_in_a_wrapper_named_after_its_surroundings(name, tag):
+    story = "The article itself, a paragraph that goes on for a while."
+    aside = '<div class="related"><article><a href=/x>Another</a></article></div><div class="comments"><p>Great!</p></div>'
+    wrapped = f'<body><nav>menu</nav><div class="{name}"><{tag}><p>{story}</p><p>{story}</p></{tag}>{aside if tag != "div" else ""}</div>'
+    assert main_text.main_text(wrapped) == f"{story} {story}"
+    inner = f'<body><article><div class="{name}"><p>{story}</p></div><div class="comments"><p>Great!</p></div></article>'
+    assert main_text.main_text(inner) == story
