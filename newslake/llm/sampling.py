@@ -22,7 +22,7 @@ def class_sample(rows: DataFrame, key: str, label: str, size: int) -> DataFrame:
     """
     counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect()
     if not counts:
-        return rows.limit(0)
+        return rows.limit(0).withColumn("weight", F.lit(1.0))
     share = size / len(counts)
     rates = F.create_map(*(F.lit(x) for c in counts for x in (c[label], share / c["count"])))
     rate = F.try_element_at(rates, F.col(label))
