@@ -57,14 +57,14 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class UnitEncoder:
     """Ids of texts by a function that encodes a list of units, each into 32-bit ids as bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], spaces_only: bool = False):
-        self.encode, self.spaces_only = encode, spaces_only
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], spaces_only: bool = False, max_units: int = MAX_UNITS):
+        self.encode, self.spaces_only, self.max_units = encode, spaces_only, max_units
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def look_up(self, units: list[str]) -> list[bytes]:
         """The ids of distinct units; those not met lately are encoded."""
-        if len(self.recent) > MAX_UNITS:
+        if len(self.recent) > self.max_units:
             self.recent, self.older = {}, self.recent
         recent, older = self.recent, self.older
         new = []

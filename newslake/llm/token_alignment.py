@@ -31,11 +31,12 @@ from newslake.llm.text_units import UnitEncoder, gather
 from newslake.llm.words import pieces
 from newslake.session import materialize, run_folder
 
-_PIECE = 1 << 23  # bytes of text encoded at a time
-_TOKENS = 1 << 19  # A tokens aligned at a time
+_PIECE = 1 << 21  # bytes of text encoded at a time
+_TOKENS = 1 << 18  # A tokens aligned at a time
 _LINKS = 1 << 20  # links of one output batch
 # Id pairs that a task holds at once: those it looks up, and those it counts before it passes them on.
 FREQUENT_PAIRS = 1_000_000
+MAX_UNITS = 100_000  # remembered for each tokenizer, as a worker holds both
 UNSPELLED = 0xFFFFFFFF  # stands for a unit whose tokens don't spell it
 
 
@@ -104,11 +105,12 @@ class Aligner:
 
     def __init__(self, a_file: str, b_file: bytes):
         self.a = byte_bpe.loaded(a_file)
+        self.a_units = UnitEncoder(self.a.encode_units, max_units=MAX_UNITS)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=b_file)
         self.b_content = [self.piece_bytes(i) for i in range(self.library.get_piece_size())]
         self.a_sizes = np.array([len(token) for token in self.a.content])
         self.b_sizes = np.array([len(token) for token in self.b_content])
-        self.b_units = UnitEncoder(self.encode_pieces, spaces_only=True)
+        self.b_units = UnitEncoder(self.encode_pieces, spaces_only=True, max_units=MAX_UNITS)
         # Every id in decimal with each mark that can follow it.
         self.spelled = [b"%d%c" % (i, mark) for i in range(max(len(self.a_sizes), len(self.b_sizes))) for mark in b",|;"]
 
@@ -132,7 +134,7 @@ class Aligner:
         empty = pa.scalar("")
         filled = texts.fill_null(empty)
         padded = pa.compute.binary_join_element_wise(pa.compute.if_else(pa.compute.equal(filled, empty), empty, pa.scalar(" ")), filled, empty)
-        (a, a_first), (b, b_first) = self.a.units.ids(padded), self.b_units.ids(padded)
+        (a, a_first), (b, b_first) = self.a_units.ids(padded), self.b_units.ids(padded)
         bad = np.append(0, np.cumsum(b == UNSPELLED))[b_first]
         good = np.diff(bad) == 0
         out = []
@@ -156,39 +158,41 @@ def _share_models(spark: SparkSession, a_path: str | None, b_path: str | None):
         return spark.sparkContext.broadcast((a.read(), b.read()))
 
 
-def _list(ids: np.ndarray, first: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
+def _packed(ids: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Token ids of each text as 32-bit numbers in a row, which cost the JVM far less than arrays."""
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(ids.astype(np.uint32))])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts and the position of each text's first (with a last total)."""
+    first = np.append(0, np.cumsum(pa.compute.binary_length(column).to_numpy(zero_copy_only=False))) // 4
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32), first
 
 
 def encode_both(docs: DataFrame, models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``a`` and ``b`` (arrays of token ids) of every row's whole text."""
+    """``id``, ``a`` and ``b`` (token ids as 32-bit numbers) of every row's whole text."""
 
     def encode(batches):
         aligner = _loaded(*models.value)
         for batch in batches:
             for part in pieces(batch, 1, _PIECE):
-                lists = [_list(*found) for found in aligner.encode(part.column(1))]
-                yield pa.record_batch([part.column(0), *lists], ["id", "a", "b"])
+                columns = [_packed(*found) for found in aligner.encode(part.column(1))]
+                yield pa.record_batch([part.column(0), *columns], ["id", "a", "b"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(encode, f"id {kind}, a array<int>, b array<int>")
+    return rows.mapInArrow(encode, f"id {kind}, a binary, b binary")
 
 
 def _slices(batches):
-    """Encoded rows in slices of bounded size: the ids, and A and B tokens with first positions."""
+    """Encoded rows in slices of bounded size: the rows, and A and B tokens with first positions."""
     for batch in batches:
-        lists = [batch.column(name) for name in ("a", "b")]
-        ends = np.cumsum(lists[0].value_lengths().to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // 4
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _TOKENS, "right")))
-            tokens = []
-            for column in lists:
-                part = column.slice(at, to - at)
-                first = np.append(0, np.cumsum(part.value_lengths().to_numpy(zero_copy_only=False)))
-                tokens.append((part.flatten().to_numpy(zero_copy_only=False), first))
-            yield batch.slice(at, to - at), *tokens
+            part = batch.slice(at, to - at)
+            yield part, _unpacked(part.column(1)), _unpacked(part.column(2))
             at = to
 
 
@@ -219,7 +223,8 @@ def token_links(
                 for at in range(0, len(found[0]), _LINKS):
                     x, y = (tokens[at : at + _LINKS] for tokens in found)
                     ids = part.column(0).take(pa.array(np.full(len(x), i)))
-                    yield pa.record_batch([ids, *map(pa.array, (x, y, left[x], right[y]))], ["id", "a_pos", "b_pos", "a_id", "b_id"])
+                    columns = map(pa.array, (x, y, left[x].astype(np.int32), right[y].astype(np.int32)))
+                    yield pa.record_batch([ids, *columns], ["id", "a_pos", "b_pos", "a_id", "b_id"])
 
     return encoded.mapInArrow(link, f"id {encoded.schema['id'].dataType.simpleString()}, a_pos long, b_pos long, a_id int, b_id int")
 
