@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +115,7 @@ def _by_language(batches, max_words: int):
     for batch in batches:
         for part in pieces(batch, 1, _PIECE):
             for lang in part.column(0).unique():
-                rows = part.filter(pa.compute.equal(part.column(0), lang))
+                rows = part.filter(pc.equal(part.column(0), lang))
                 yield lang, Phrases(lang.as_py(), rows.column(1), rows.column(2).to_numpy(), max_words)
 
 

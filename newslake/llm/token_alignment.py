@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ class Aligner:
         """Ids and first positions by A and by B; texts that B can't spell have no tokens."""
         empty = pa.scalar("")
         filled = texts.fill_null(empty)
-        padded = pa.compute.binary_join_element_wise(pa.compute.if_else(pa.compute.equal(filled, empty), empty, pa.scalar(" ")), filled, empty)
+        padded = pc.binary_join_element_wise(pc.if_else(pc.equal(filled, empty), empty, pa.scalar(" ")), filled, empty)
         (a, a_first), (b, b_first) = self.a_units.ids(padded), self.b_units.ids(padded)
         bad = np.append(0, np.cumsum(b == UNSPELLED))[b_first]
         good = np.diff(bad) == 0
@@ -165,7 +166,7 @@ def _packed(ids: np.ndarray, first: np.ndarray) -> pa.Array:
 
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts and the position of each text's first (with a last total)."""
-    first = np.append(0, np.cumsum(pa.compute.binary_length(column).to_numpy(zero_copy_only=False))) // 4
+    first = np.append(0, np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))) // 4
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32), first
 
 
@@ -187,7 +188,7 @@ def encode_both(docs: DataFrame, models, id_col: str = "doc_id", text_col: str =
 def _slices(batches):
     """Encoded rows in slices of bounded size: the rows, and A and B tokens with first positions."""
     for batch in batches:
-        ends = np.cumsum(pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // 4
+        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // 4
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _TOKENS, "right")))
