@@ -73,6 +73,11 @@ ID_IDENTITY = [
 FIRST_BATCH = ["first_batch_date", "first_batch_hour"]
 
 
+def fact_digest() -> Column:
+    """SHA-256 over the thirteen identity columns; NULL equals NULL and differs from empty text."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*ID_IDENTITY), {"ignoreNullFields": "true"}), 256))
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
@@ -182,8 +187,9 @@ def new_members(
     existing: DataFrame,
     id_col: str,
     pairs: list[tuple[str, str]],
+    highest: int | None = None,
 ) -> DataFrame:
-    """Members used by ``accepted`` that ``existing`` lacks, numbered after its max id.
+    """Members used by ``accepted`` that ``existing`` lacks, numbered after ``highest`` or else its max id.
 
     ``pairs`` maps row columns to dimension columns.  New members are ordered
     by their first hour, then by natural key (NULL first).
@@ -198,8 +204,13 @@ def new_members(
         reduce(lambda a, b: a & b, [F.col(f"u.{c}").eqNullSafe(F.col(f"k.{c}")) for c in dim_cols]),
         "left_anti",
     )
-    start = (existing.agg(F.max(id_col)).first()[0] or 0) + 1
-    return assign_sequence(fresh, FIRST_BATCH + dim_cols, id_col, start)
+    return assign_sequence(fresh, FIRST_BATCH + dim_cols, id_col, _next_id(existing, id_col, highest))
+
+
+def _next_id(stored: DataFrame, id_col: str, highest: int | None) -> int:
+    if highest is None:
+        highest = stored.agg(F.max(id_col)).first()[0] or 0
+    return highest + 1
 
 
 def attach_id(
@@ -294,10 +305,16 @@ def load_rows(
     accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
 
     authors = new_members(
-        accepted, star.authors, "author_id", [("author_name", "author_name"), ("author_url", "author_url")]
+        accepted,
+        star.authors,
+        "author_id",
+        [("author_name", "author_name"), ("author_url", "author_url")],
+        star.highest.get("author"),
+    )
+    sources = new_members(accepted, star.sources, "source_id", [("source", "source_name")], star.highest.get("source"))
+    categories = new_members(
+        accepted, star.categories, "category_id", [("category", "category_name")], star.highest.get("category")
     )
-    sources = new_members(accepted, star.sources, "source_id", [("source", "source_name")])
-    categories = new_members(accepted, star.categories, "category_id", [("category", "category_name")])
 
     all_authors = star.authors.unionByName(authors.select(*star.authors.columns))
     all_sources = star.sources.unionByName(sources.select(*star.sources.columns))
@@ -309,9 +326,10 @@ def load_rows(
     ident = attach_id(ident, all_categories, "category_id", [("category_name", "category_name")])
 
     stored = star.articles if stored_facts is None else stored_facts
-    stored_ids = stored.select(*ID_IDENTITY)
-    fresh = ident.join(stored_ids, null_safe_on(ident, stored_ids, [(c, c) for c in ID_IDENTITY]), "left_anti")
-    start = (star.articles.agg(F.max("article_id")).first()[0] or 0) + 1
+    # Digests are compared, so no stored text moves.
+    known = stored.select("digest" if "digest" in stored.columns else fact_digest().alias("digest"))
+    fresh = ident.withColumn("digest", fact_digest()).join(known, "digest", "left_anti")
+    start = _next_id(star.articles, "article_id", star.highest.get("article"))
     numbered = assign_sequence(fresh, FIRST_BATCH + FACT_ORDER, "article_id", start)
     facts = numbered.select(
         "article_id",
@@ -328,6 +346,7 @@ def load_rows(
         "url",
         "content_preview",
         "content",
+        "digest",
         *FIRST_BATCH,
         *[c for c in FACT_ORDER if c not in ("url", "title", "publication_date", "description", "content_preview", "content", "img_url")],
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.operators import search_gaps
 from newslake.plans.star import build_star
+from newslake.sources.tables import read_table
 
 
 def search_by_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +31,8 @@ def current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = rows.join(star.countries.select("country_id", "country_code"), "country_id", "left")
     found = coded.groupBy("url").agg(latest.alias("a"), F.count("*").alias("versions"), F.collect_set("country_code").alias("codes"))
     return found.select("url", "a.*", "versions", F.array_sort("codes").alias("country_codes"))
+
+
+def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users search for and the star cannot answer, per combination of filters."""
+    return search_gaps.unanswered_searches(build_star(spark, data_dir).star, read_table(spark, data_dir, "search_calls"))

@@ -58,16 +58,21 @@ def _cluster(df: DataFrame, keys: list[str], files_per_folder: int) -> DataFrame
     return df.withColumn("__salt", salt).repartition(n, *keys, "__salt").drop("__salt")
 
 
-def write_raw_batches(df: DataFrame, root: str, max_records_per_file: int = 0, files_per_folder: int = 1) -> None:
+def write_raw_batches(
+    df: DataFrame, root: str, max_records_per_file: int = 0, files_per_folder: int = 1, part: str = ""
+) -> None:
     """Stage raw rows as CSV, one folder per batch date, hour and extractor.
 
+    Writers that share an hour each name their ``part`` of it, which gets
+    folders of its own: writing the same part again replaces just that part.
+
     ``df`` holds the fourteen raw columns and ``batch_date``, ``batch_hour``.
     Rows are clustered by the three folder keys so each folder gets one file
     (or ``files_per_folder`` files, written by as many tasks, for very large
     hours); only the folders present in ``df`` are replaced.
     """
     staged = df.select(*RAW_COLUMNS, "batch_date", "batch_hour").withColumn(
-        EXTRACTOR_PARTITION, F.coalesce(F.col("extractor"), F.lit("unknown"))
+        EXTRACTOR_PARTITION, F.concat(F.coalesce(F.col("extractor"), F.lit("unknown")), F.lit(part and f".{part}"))
     )
     keys = ["batch_date", "batch_hour", EXTRACTOR_PARTITION]
     (

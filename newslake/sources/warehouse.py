@@ -15,7 +15,7 @@ use them.  A JDBC store can be used instead through ``write_jdbc``/``read_jdbc``
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,8 @@ class Star:
     authors: DataFrame
     sources: DataFrame
     articles: DataFrame
+    # Highest id given out so far by table, where the store keeps it.
+    highest: dict[str, int] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, _ATTR[name])
@@ -128,7 +130,8 @@ def quarantine(rejected: DataFrame, root: str) -> None:
     if stored is not None:
         hours = rejected.select("batch_date", "batch_hour").distinct()
         stored = stored.join(hours, ["batch_date", "batch_hour"], "left_semi").select(*rejected.columns)
-        rejected = materialize(rejected.subtract(stored))
+        # Equal rejected rows are kept as often as they were rejected.
+        rejected = materialize(rejected.exceptAll(stored))
     rejected.write.mode("append").parquet(path)
 
 

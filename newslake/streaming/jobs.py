@@ -20,10 +20,14 @@ from newslake.sources import staging
 BATCH_DIR = "micro_batch"
 
 
-def _run(stream_df: DataFrame, handler, checkpoint: str, available_now: bool = True):
+def _start(stream_df: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
-    query = writer.start()
+    return writer.start()
+
+
+def _run(stream_df: DataFrame, handler, checkpoint: str, available_now: bool = True):
+    query = _start(stream_df, handler, checkpoint, available_now)
     if available_now:
         query.awaitTermination()
     return query
@@ -87,6 +91,37 @@ def stream_feed_responses(
     return _run(source, handle, checkpoint, available_now)
 
 
+def collect_sources(
+    spark: SparkSession, pages_path: str, responses_path: str, staged_root: str, progress: str, max_files: int = 100, available_now: bool = True
+) -> list:
+    """Stage listing pages and feed responses side by side, in the hour folders that the hourly load reads.
+
+    Both streams write to the same hours.  Every micro-batch has its own part
+    of an hour, named by its stream and number, so that one replayed after a
+    failure replaces what it wrote before.  Rejected cards are kept under
+    ``progress``, with the checkpoints of both streams.
+    """
+
+    def stage_pages(batch: DataFrame, batch_id: int):
+        cards = L.extract_cards_df(batch).persist()
+        L.rejected_cards(cards).write.mode("overwrite").parquet(f"{progress}/rejected_cards/{BATCH_DIR}={batch_id}")
+        rows = L.cards_to_raw_rows(L.accepted_cards(cards))
+        staging.write_raw_batches(rows, staged_root, part=f"pages-{batch_id}")
+        cards.unpersist()
+
+    def stage_responses(batch: DataFrame, batch_id: int):
+        staging.write_raw_batches(to_raw_rows(tag_provenance(batch)), staged_root, part=f"feeds-{batch_id}")
+
+    streams = [("pages", pages_path, stage_pages), ("feeds", responses_path, stage_responses)]
+    queries = [
+        _start(parquet_stream(spark, path, max_files), handler, f"{progress}/{name}", available_now) for name, path, handler in streams
+    ]
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
+    return queries
+
+
 def ingest_raw_stream(
     spark: SparkSession,
     staged_root: str,
