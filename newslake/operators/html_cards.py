@@ -1,22 +1,21 @@
-"""Per-page HTML card extraction, run on executors with ``mapInPandas``.
-
-Only this module runs Python per row: a page is parsed once into a light
-element tree (standard-library ``html.parser``), cards are picked with a small
-CSS-like selector, and each field is taken by a declarative rule.  Publisher
-layouts are data (``PROFILES``); one job applies them all.
-
-Tree building follows the HTML rules that matter for listing pages: void
-elements, raw-text ``script``/``style`` (their text is never markup), a block
-start tag closing an open ``p``, a new ``li`` closing the previous one, and an
-end tag closing every unclosed element above its match (an unmatched end tag
-is ignored).  Text is the decoded text of all descendants outside scripts and
-styles, white-space runs (no-break spaces included) collapsed, and trimmed.
+"""Card fields of one page, read on executors with ``mapInPandas``.
+
+A page is read once, element by element, and nothing of it is kept but the
+values asked for.  Each publisher's layout names the few elements that hold
+its cards and their fields (``PROFILES``).
+
+Elements end as HTML has it where that matters for listing pages: void
+elements hold nothing, a block start tag ends an open ``p``, a new ``li`` ends
+the one before, and an end tag ends every open element within its own (one
+without a start tag is ignored).  Text is all text within an element outside
+scripts and styles, white-space runs (no-break spaces included) collapsed, and
+trimmed.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -30,240 +29,175 @@ CLOSES_P = {
 _WS = re.compile(r"\s+")  # on str patterns \s also matches no-break spaces
 
 
-@dataclass(eq=False)
-class Node:
-    tag: str
-    attrs: dict
-    parent: "Node | None" = None
-    children: list = field(default_factory=list)
 
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
+class Element:
+    """An element being read; ``text`` collects its text where that is wanted."""
 
+    __slots__ = ("tag", "attrs", "parent", "text")
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
+        self.tag, self.attrs, self.parent, self.text = tag, attrs, parent, None
+
+    def fits(self, step: tuple) -> bool:
+        """Whether this is the element that a step names: its tag and, where given, a class or another attribute."""
+        tag, name, value = (*step, None, None)[:3]
+        if self.tag != tag:
+            return False
+        held = self.attrs.get(name)
+        return name is None or (value in (held or "").split() if name == "class" else held == value)
+
+    def ends(self, path: tuple, top: "Element | None" = None) -> bool:
+        """Whether this element is the last of ``path`` and lies within the others, all below ``top``."""
+        if not self.fits(path[-1]):
+            return False
+        steps, above = list(path[:-1]), self.parent
+        while steps and above is not None and above is not top:
+            if above.fits(steps[-1]):
+                steps.pop()
+            above = above.parent
+        return not steps
+
+
+class PageReader(HTMLParser):
+    """Calls ``started`` for every element and ``ended`` when it is complete."""
+
+    def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {})
-        self.stack = [self.root]
-
-    def _close_until(self, tag: str) -> bool:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return True
-        return False
-
-    def _open_p_in_scope(self) -> bool:
-        for node in reversed(self.stack[1:]):
-            if node.tag == "p":
-                return True
-            if node.tag in {"button", "table", "td", "th", "html"}:
-                return False
-        return False
+        self.open: list[Element] = []
+        self.reading: list[Element] = []  # open elements whose text is wanted
+        self.feed(html or "")
+        self.close()
+
+    def started(self, element: Element) -> None: ...
+
+    def ended(self, element: Element) -> None: ...
+
+    def read_text(self, element: Element) -> list[str]:
+        if element.text is None:
+            element.text = []
+            if element.tag not in VOID:
+                self.reading.append(element)
+        return element.text
+
+    def end_open(self, tag: str, within: set = frozenset()) -> None:
+        """End the innermost open ``tag`` with all it holds, unless an element of ``within`` lies between."""
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at].tag == tag:
+                for element in reversed(self.open[at:]):
+                    self.ended(element)
+                    if element.text is not None:
+                        self.reading.remove(element)
+                del self.open[at:]
+                return
+            if self.open[at].tag in within:
+                return
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P and self._open_p_in_scope():
-            self._close_until("p")
+        if tag in CLOSES_P:
+            self.end_open("p", {"button", "table", "td", "th", "html"})
         if tag == "li":
-            for node in reversed(self.stack[1:]):
-                if node.tag == "li":
-                    self._close_until("li")
-                    break
-                if node.tag in {"ul", "ol"}:
-                    break
-        parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
-        parent.children.append(node)
+            self.end_open("li", {"ul", "ol"})
+        element = Element(tag, {k: v or "" for k, v in attrs}, self.open[-1] if self.open else None)
         if tag not in VOID:
-            self.stack.append(node)
+            self.open.append(element)
+        self.started(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
-            self._close_until(tag)
+            self.end_open(tag)
 
     def handle_endtag(self, tag):
-        self._close_until(tag)
+        self.end_open(tag)
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-def parse_html(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return builder.root
+        # Scripts and styles hold no elements, so only the innermost can be one.
+        if self.reading and self.open[-1].tag not in RAW_TEXT:
+            for element in self.reading:
+                element.text.append(data)
 
 
-# --------------------------------------------------------------------------
-# Selectors: compound parts (tag, .class, #id, [attr=value]) joined by
-# descendant (space) or child (>) combinators.
-
-_PART = re.compile(r"([a-zA-Z0-9_-]+|\*)?((?:[.#][a-zA-Z0-9_-]+|\[[^\]]+\])*)")
-_ATOM = re.compile(r"\.([a-zA-Z0-9_-]+)|#([a-zA-Z0-9_-]+)|\[([a-zA-Z0-9_-]+)=?\"?([^\]\"]*)\"?\]")
-
-
-def _compile_part(text: str):
-    m = _PART.fullmatch(text)
-    if not m:
-        raise ValueError(f"bad selector part {text!r}")
-    tag, rest = m.group(1), m.group(2) or ""
-    classes, ids, attrs = [], [], []
-    for a in _ATOM.finditer(rest):
-        if a.group(1):
-            classes.append(a.group(1))
-        elif a.group(2):
-            ids.append(a.group(2))
-        else:
-            attrs.append((a.group(3), a.group(4)))
-
-    def match(node: Node) -> bool:
-        if not isinstance(node, Node) or node.tag.startswith("#"):
-            return False
-        if tag and tag != "*" and node.tag != tag:
-            return False
-        cls = node.classes()
-        if any(c not in cls for c in classes):
-            return False
-        if any(node.attrs.get("id") != i for i in ids):
-            return False
-        return all(node.attrs.get(k) == v for k, v in attrs)
-
-    return match
-
-
-def compile_selector(selector: str):
-    tokens = selector.replace(">", " > ").split()
-    steps, combinator = [], " "
-    for tok in tokens:
-        if tok == ">":
-            combinator = ">"
-            continue
-        steps.append((combinator, _compile_part(tok)))
-        combinator = " "
-    return steps
-
-
-def _descendants(node: Node):
-    """Elements below ``node`` in document order; a loop, as pages may nest without end."""
-    stack = [c for c in reversed(node.children) if isinstance(c, Node)]
-    while stack:
-        current = stack.pop()
-        yield current
-        stack.extend(c for c in reversed(current.children) if isinstance(c, Node))
-
-
-def select(scope: Node, selector: str) -> list[Node]:
-    """Elements under ``scope`` matching ``selector``, in document order."""
-    steps = compile_selector(selector)
-    current = [scope]
-    for combinator, match in steps:
-        found, seen = [], set()
-        for node in current:
-            pool = (c for c in node.children if isinstance(c, Node)) if combinator == ">" else _descendants(node)
-            for cand in pool:
-                if match(cand) and id(cand) not in seen:
-                    seen.add(id(cand))
-                    found.append(cand)
-        current = found
-    # Restore document order across the scopes searched.
-    order = {id(n): i for i, n in enumerate(_descendants(scope))}
-    return sorted(current, key=lambda n: order.get(id(n), 0))
-
-
-def text_of(node: Node | None) -> str | None:
-    """Collapsed, trimmed text of all descendants outside script and style; '' -> None."""
-    if node is None:
-        return None
-    parts, stack = [], list(reversed(node.children))
-    while stack:
-        current = stack.pop()
-        if isinstance(current, str):
-            parts.append(current)
-        elif current.tag not in RAW_TEXT:
-            stack.extend(reversed(current.children))
-    out = _WS.sub(" ", "".join(parts)).strip()
-    return out or None
+def joined(text: list[str] | None) -> str | None:
+    """Collected text, collapsed and trimmed; nothing left gives None."""
+    return _WS.sub(" ", "".join(text or ())).strip() or None
 
 
 # --------------------------------------------------------------------------
-# Field rules and publisher profiles.
+# Card layouts.
 
 
 @dataclass(frozen=True)
-class FieldRule:
-    """How to read one field inside a card's scope.
-
-    kind: ``text`` (element text), ``attr`` (attribute value), ``link``
-    (attribute resolved against the page URL).  ``pick`` chooses the first or
-    last matching element.
-    """
+class Field:
+    """Where a card holds one field: the text of the first (or ``last``) element
+    that ends ``path``, or one of its attributes; links are made absolute."""
 
-    selector: str
-    kind: str = "text"
+    path: tuple
     attr: str | None = None
-    pick: str = "first"
+    link: bool = False
+    last: bool = False
     required: bool = True
 
 
 @dataclass(frozen=True)
 class CardProfile:
+    """A publisher's cards: elements that fit ``card`` and lie directly in ``parent``, where given.
+
+    ``box`` names the element within a card whose second one holds the fields.
+    """
+
     extractor: str
     lang: str
-    card: str
-    scope: str | None
-    scope_index: int
+    card: tuple
     fields: dict
+    parent: tuple | None = None
+    box: tuple | None = None
+    only_class: bool = False  # the card has no other class
 
 
 PROFILES = {
     "lagune_web": CardProfile(
         extractor="lagune_web",
         lang="fr",
-        card="div.river > div.card",
-        scope="div.box",
-        scope_index=1,
+        card=("div", "class", "card"),
+        parent=("div", "class", "river"),
+        box=("div", "class", "box"),
         fields={
-            "title": FieldRule("h3 a", "attr", "title"),
-            "url": FieldRule("h3 a", "link", "href"),
-            "author_name": FieldRule("div.byline a"),
-            "author_url": FieldRule("div.byline a", "link", "href", required=False),
-            "publication_date": FieldRule("time", pick="last", required=False),
-            "country": FieldRule("a[data-taxonomy=pays]"),
-            "category": FieldRule("a[data-taxonomy=category]"),
-            "image_url": FieldRule("img", "link", "src"),
-            "description": FieldRule("div.excerpt"),
+            "title": Field((("h3",), ("a",)), "title"),
+            "url": Field((("h3",), ("a",)), "href", link=True),
+            "author_name": Field((("div", "class", "byline"), ("a",))),
+            "author_url": Field((("div", "class", "byline"), ("a",)), "href", link=True, required=False),
+            "publication_date": Field((("time",),), last=True, required=False),
+            "country": Field((("a", "data-taxonomy", "pays"),)),
+            "category": Field((("a", "data-taxonomy", "category"),)),
+            "image_url": Field((("img",),), "src", link=True),
+            "description": Field((("div", "class", "excerpt"),)),
         },
     ),
     "hebdo_continental": CardProfile(
         extractor="hebdo_continental",
         lang="fr",
-        card="article[class=teaser]",
-        scope=None,
-        scope_index=0,
+        card=("article", "class", "teaser"),
+        only_class=True,
         fields={
-            "title": FieldRule("h4 a span"),
-            "url": FieldRule("h4 a", "link", "href"),
-            "image_url": FieldRule("a img", "link", "src"),
-            "description": FieldRule("p"),
-            "publication_date": FieldRule("div.foot span"),
+            "title": Field((("h4",), ("a",), ("span",))),
+            "url": Field((("h4",), ("a",)), "href", link=True),
+            "image_url": Field((("a",), ("img",)), "src", link=True),
+            "description": Field((("p",),)),
+            "publication_date": Field((("div", "class", "foot"), ("span",))),
         },
     ),
     "sahel_brief": CardProfile(
         extractor="sahel_brief",
         lang="en",
-        card="div#results > div.brief",
-        scope=None,
-        scope_index=0,
+        card=("div", "class", "brief"),
+        parent=("div", "id", "results"),
         fields={
-            "title": FieldRule("h2 a"),
-            "url": FieldRule("h2 a", "link", "href"),
-            "description": FieldRule("div.subhead"),
-            "publication_date": FieldRule("time.date"),
-            "country": FieldRule("ul.countries li a"),
-            "content_preview": FieldRule("p"),
+            "title": Field((("h2",), ("a",))),
+            "url": Field((("h2",), ("a",)), "href", link=True),
+            "description": Field((("div", "class", "subhead"),)),
+            "publication_date": Field((("time", "class", "date"),)),
+            "country": Field((("ul", "class", "countries"), ("li",), ("a",))),
+            "content_preview": Field((("p",),)),
         },
     ),
 }
@@ -290,38 +224,56 @@ def resolve_link(page_url: str | None, href: str) -> str | None:
         return None
 
 
-def read_field(scope: Node | None, rule: FieldRule, page_url: str) -> str | None:
-    if scope is None:
-        return None
-    nodes = select(scope, rule.selector)
-    if not nodes:
-        return None
-    node = nodes[-1] if rule.pick == "last" else nodes[0]
-    if rule.kind == "text":
-        return text_of(node)
-    value = node.attrs.get(rule.attr)
-    if value is None or value.strip() == "":
-        return None
-    if rule.kind == "link":
-        return resolve_link(page_url, value.strip())
-    return value
+class CardReader(PageReader):
+    def __init__(self, html: str | None, profile: CardProfile):
+        self.profile = profile
+        self.cards: list[dict] = []  # raw values by field
+        self.current: list[list] = []  # open cards: element, values, boxes met, element that holds the fields
+        super().__init__(html)
+
+    def is_card(self, element: Element) -> bool:
+        p = self.profile
+        if not element.fits(p.card) or (p.only_class and element.attrs["class"] != p.card[2]):
+            return False
+        return p.parent is None or (element.parent is not None and element.parent.fits(p.parent))
+
+    def started(self, element):
+        for state in self.current:
+            _, values, boxes, holder = state
+            if holder is None:
+                if element.fits(self.profile.box):
+                    state[2] = boxes + 1
+                    if boxes == 1:
+                        state[3] = element
+            elif holder is not False:
+                for name, field in self.profile.fields.items():
+                    if (field.last or name not in values) and element.ends(field.path, holder):
+                        values[name] = element.attrs.get(field.attr) if field.attr else self.read_text(element)
+        if self.is_card(element):
+            self.cards.append({})
+            self.current.append([element, self.cards[-1], 0, None if self.profile.box else element])
+
+    def ended(self, element):
+        for state in self.current:
+            if state[3] is element:
+                state[3] = False  # what follows in the card is none of its fields
+        if self.current and self.current[-1][0] is element:
+            self.current.pop()
 
 
 def extract_cards(html: str, page_url: str, profile: CardProfile) -> list[dict]:
     """Every card of a page: its fields and the sorted names of missing required fields."""
-    root = parse_html(html)
     out = []
-    for pos, card in enumerate(select(root, profile.card)):
-        if profile.scope:
-            scopes = select(card, profile.scope)
-            scope = scopes[profile.scope_index] if len(scopes) > profile.scope_index else None
-        else:
-            scope = card
-        values = {name: read_field(scope, rule, page_url) for name, rule in profile.fields.items()}
-        missing = sorted(n for n, rule in profile.fields.items() if rule.required and values.get(n) is None)
-        row = {f: values.get(f) for f in CARD_FIELDS}
-        row.update(item_pos=pos, missing=missing)
-        out.append(row)
+    for pos, values in enumerate(CardReader(html, profile).cards):
+        row = dict.fromkeys(CARD_FIELDS)
+        for name, value in values.items():
+            field = profile.fields[name]
+            if field.attr is None:
+                row[name] = joined(value)
+            elif value and value.strip():
+                row[name] = resolve_link(page_url, value.strip()) if field.link else value
+        missing = sorted(name for name, field in profile.fields.items() if field.required and row[name] is None)
+        out.append(row | {"item_pos": pos, "missing": missing})
     return out
 
 
@@ -329,50 +281,47 @@ def extract_cards(html: str, page_url: str, profile: CardProfile) -> list[dict]:
 # Home-page catalogs.
 
 
+class LinkReader(PageReader):
+    """All elements that end ``path``, with their text; with ``one_block``, those in the first element that fits its start."""
+
+    def __init__(self, html: str | None, path: tuple, one_block: bool = False):
+        self.path, self.one_block = path, one_block
+        self.block: Element | None = None
+        self.found: list[Element] = []
+        super().__init__(html)
+
+    def started(self, element):
+        if self.block is None and element.fits(self.path[0]):
+            self.block = element
+        if element.ends(self.path) and (not self.one_block or self.block in self.open):
+            self.read_text(element)
+            self.found.append(element)
+
+
+def _catalog_row(pos: int, element: Element, url: str | None, identifier: str | None = None) -> dict:
+    return {"item_pos": pos, "country_name": joined(element.text), "country_url": url, "country_identifier": identifier}
+
+
 def catalog_menu(html: str, page_url: str) -> list[dict]:
     """Menu labels with their parent link, resolved against the page URL."""
     rows = []
-    for pos, span in enumerate(select(parse_html(html), "ul.menu li a span.menu-label")):
-        parent = span.parent if span.parent is not None and span.parent.tag == "a" else None
-        href = parent.attrs.get("href") if parent is not None else None
-        rows.append(
-            {
-                "item_pos": pos,
-                "country_name": text_of(span),
-                "country_url": resolve_link(page_url, href) if href is not None else None,
-                "country_identifier": None,
-            }
-        )
+    for pos, label in enumerate(LinkReader(html, (("ul", "class", "menu"), ("li",), ("a",), ("span", "class", "menu-label"))).found):
+        href = label.parent.attrs.get("href") if label.parent.tag == "a" else None
+        rows.append(_catalog_row(pos, label, resolve_link(page_url, href) if href is not None else None))
     return rows
 
 
 def catalog_sitemap(html: str, page_url: str) -> list[dict]:
-    """Sitemap links of every sitemap list, concatenated in document order."""
-    rows = []
-    for pos, a in enumerate(select(parse_html(html), "ul.sitemap-list a.sitemap-link")):
-        rows.append(
-            {"item_pos": pos, "country_name": text_of(a), "country_url": a.attrs.get("href"), "country_identifier": None}
-        )
-    return rows
+    """Sitemap links of every sitemap list, in page order."""
+    links = LinkReader(html, (("ul", "class", "sitemap-list"), ("a", "class", "sitemap-link"))).found
+    return [_catalog_row(pos, a, a.attrs.get("href")) for pos, a in enumerate(links)]
 
 
 def catalog_nav(html: str, page_url: str) -> list[dict]:
     """Row links of the first country navigation block, with the last URL segment."""
-    navs = select(parse_html(html), "nav.countries")
-    if not navs:
-        return []
-    rows = []
-    for pos, a in enumerate(select(navs[0], "a.row")):
-        href = a.attrs.get("href")
-        rows.append(
-            {
-                "item_pos": pos,
-                "country_name": text_of(a),
-                "country_url": href,
-                "country_identifier": href.rsplit("/", 1)[-1] if href is not None else None,
-            }
-        )
-    return rows
+    links = LinkReader(html, (("nav", "class", "countries"), ("a", "class", "row")), one_block=True).found
+    urls = [a.attrs.get("href") for a in links]
+    return [_catalog_row(pos, a, url, url and url.rsplit("/", 1)[-1]) for pos, (a, url) in enumerate(zip(links, urls))]
 
 
 CATALOG_LAYOUTS = {
