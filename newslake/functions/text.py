@@ -49,7 +49,7 @@ def accent_table() -> tuple[str, str]:
     """(from, to) strings for ``translate``: each accented Latin letter to its base.
 
     Built from the Unicode decomposition of every letter in the Latin blocks,
-    keeping those whose base is a plain ASCII letter.
+    ligatures with an accent included.
     """
     src, dst = [], []
     for lo, hi in _LATIN_RANGES:
@@ -58,7 +58,7 @@ def accent_table() -> tuple[str, str]:
             if ch in _EXPANSIONS:
                 continue
             base = unicodedata.normalize("NFD", ch)[0]
-            if base != ch and base.isascii() and base.isalpha():
+            if base != ch and base.isalpha():
                 src.append(ch)
                 dst.append(base.lower())
     for k, v in _PUNCTUATION.items():
@@ -70,10 +70,9 @@ def accent_table() -> tuple[str, str]:
 def fold(col: Column) -> Column:
     """Fold a label: lower-case, unaccented Latin, plain punctuation; '' -> NULL."""
     src, dst = accent_table()
-    out = F.lower(col)
+    out = F.translate(F.lower(col), src, dst)
     for k, v in _EXPANSIONS.items():
         out = F.replace(out, F.lit(k), F.lit(v))
-    out = F.translate(out, src, dst)
     out = F.regexp_replace(out, _COMBINING_MARKS, "")
     return F.nullif(out, F.lit(""))
 
@@ -83,9 +82,8 @@ def fold_py(value: str | None) -> str | None:
     if value is None:
         return None
     src, dst = accent_table()
-    out = value.lower()
+    out = value.lower().translate(str.maketrans(src, dst))
     for k, v in _EXPANSIONS.items():
         out = out.replace(k, v)
-    out = out.translate(str.maketrans(src, dst))
     out = regex.sub(r"(?<=\p{Latin})[\u0300-\u036F]+", "", out)
     return out or None

@@ -177,3 +177,28 @@ def item_counts(responses: DataFrame) -> DataFrame:
         "calls",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("items", "distinct_urls", "dated_items")],
     )
+
+
+def uncovered_requests(calls: DataFrame, start: dt.datetime, end: dt.datetime, hours: int = 25) -> DataFrame:
+    """The requests that fetch what no successful call covered between two instants.
+
+    Every extractor, language and keyword with any call is planned for.  A call
+    succeeded if the headline feed answered with a JSON array, or the wire feed
+    with an object of status ``ok``; it covers the time from ``from_ts`` to
+    ``to_ts``.  Each gap is cut from its start into requests of ``hours``.
+    """
+    search = ["extractor", "lang", "keyword"]
+    calls = calls.filter(F.col("extractor").isin("headline_feed", "wire_feed"))
+    answered = F.when(F.col("extractor") == "headline_feed", F.json_array_length("payload").isNotNull()).otherwise(
+        F.get_json_object("payload", "$.status") == "ok"
+    )
+    first, last = F.lit(start), F.lit(end)
+    covered = calls.filter(answered & (F.col("from_ts") < F.col("to_ts")) & (F.col("to_ts") > first) & (F.col("from_ts") < last))
+    # The end of the period closes the last gap.  Overlapping polls of one start count once.
+    ends = calls.select(*search).distinct().select(*search, last.alias("from_ts"), last.alias("to_ts"))
+    windows = covered.select(*search, "from_ts", "to_ts").unionByName(ends).groupBy(*search, "from_ts").agg(F.max("to_ts").alias("to_ts"))
+    before = Window.partitionBy(*search).orderBy("from_ts").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = windows.withColumn("gap", F.greatest(first, F.max("to_ts").over(before))).filter(F.col("from_ts") > F.col("gap"))
+    step = F.make_dt_interval(hours=F.lit(hours))
+    requests = gaps.select(*search, F.explode(F.sequence("gap", "from_ts", step)).alias("begin"), F.col("from_ts").alias("stop"))
+    return requests.filter("begin < stop").select(*search, F.col("begin").alias("from_ts"), F.least(F.col("begin") + step, F.col("stop")).alias("to_ts"))

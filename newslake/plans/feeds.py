@@ -76,3 +76,13 @@ def cap_items_per_request(spark: SparkSession, data_dir: str, n: int = 100) -> D
 def feed_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring: per feed, language and keyword, how many calls, items, distinct URLs and dated items."""
     return FD.item_counts(responses(spark, data_dir))
+
+
+def plan_feed_catchup(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2024, 3, 31, 23, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """The feed requests that fetch what failed or missed polls left uncovered."""
+    return FD.uncovered_requests(responses(spark, data_dir), start, end)

@@ -42,8 +42,8 @@ def lines_from_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
                 F.lit(dim).alias("dimension"), (F.col("pos") + 1).cast("int").alias("line_no"), "line"
             )
         )
-    out = frames[0]
-    for f in frames[1:]:
+    out = lines.sparkSession.createDataFrame([], "dimension string, member_id long, name string, code string, url string")
+    for f in frames:
         out = out.unionByName(f)
     return out
 
@@ -81,8 +81,8 @@ def parse_seed_lines(dimension_files: DataFrame) -> DataFrame:
                 field("url").alias("url"),
             )
         )
-    out = frames[0]
-    for f in frames[1:]:
+    out = lines.sparkSession.createDataFrame([], "dimension string, member_id long, name string, code string, url string")
+    for f in frames:
         out = out.unionByName(f)
     return out
 

@@ -20,10 +20,10 @@ def _one(spark, values, expr, schema="v string"):
 
 def test_fold_examples(spark):
     values = ["Bénin", "BENIN", "Côte d’Ivoire", "Œuvre", "Straße", "São Tomé-et-Príncipe", "Togo ", "", None,
-              "“Q” – x — y", "Ελλάδα", " Économie"]
+              "“Q” – x — y", "Ελλάδα", " Économie", "Ǽrø ǿ"]
     got = _one(spark, values, fold)
     assert got == ["benin", "benin", "cote d'ivoire", "oeuvre", "strasse", "sao tome-et-principe", "togo ", None, None,
-                   '"q" - x - y', "ελλάδα", " economie"]
+                   '"q" - x - y', "ελλάδα", " economie", "aerø ø"]
     assert got == [fold_py(v) for v in values]
 
 
