@@ -1,4 +1,5 @@
-"""Which logged searches find nothing: counts per filter combination, without ranking any article."""
+"""Matching articles with a log of searches, without ranking any article:
+which searches find nothing, and which ones new articles answer."""
 
 from __future__ import annotations
 
@@ -12,6 +13,30 @@ from newslake.sources.warehouse import Star
 NAMES = [name for name, _, _ in FILTERS]
 
 
+def by_filters_given(rows: DataFrame, tuples: DataFrame) -> DataFrame:
+    """``rows`` once for each set of filters that ``tuples`` hold, with just these dimension ids as the key."""
+    # The distinct sets of filters given: at most 32 values.
+    masks = [r[0] for r in tuples.select("mask").distinct().collect()]
+    rows = rows.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in masks]).cast("array<int>")))
+    part = lambda column, bit: F.when(F.col("mask").bitwiseAND(F.lit(bit)) != 0, F.col(column)).otherwise(F.lit(-1)).cast("long")
+    return rows.withColumns({f"t_{column}": part(column, bit) for _, column, bit in FILTERS})
+
+
+def match_searches(star: Star, calls: DataFrame, articles: DataFrame) -> DataFrame:
+    """``call_id`` and ``article_id``, ``url`` and ``title`` of every article that passes all filters of a search.
+
+    Searches that the search rejects or that name none of the five filters are
+    left out; paging and sorting don't matter.
+    """
+    named = F.greatest(*[F.coalesce(F.col(name) != "", F.lit(False)) for name in NAMES])
+    tuples = materialize(call_tuples(star, normalize_calls(calls).filter("error is null").filter(named)))
+    keyed = by_filters_given(articles.select("article_id", "url", "title", "publication_date", *[column for _, column, _ in FILTERS]), tuples)
+    hits = keyed.join(tuples.select("call_id", "mask", *TUPLE, "d_start", "d_end"), ["mask", *TUPLE])
+    in_range = F.col("d_start").isNull() | F.coalesce(F.col("publication_date").between(F.col("d_start"), F.col("d_end")), F.lit(False))
+    # An article has one member of each dimension, so it meets a search once.
+    return hits.filter(in_range).select("call_id", "article_id", "url", "title")
+
+
 def unanswered_searches(star: Star, calls: DataFrame) -> DataFrame:
     """Per combination of the five filters: its calls, those that match no article, and the articles it matches.
 
@@ -31,11 +56,7 @@ def unanswered_searches(star: Star, calls: DataFrame) -> DataFrame:
     tuples = materialize(call_tuples(star, asked.select("call_id", *NAMES).distinct()).select("call_id", "mask", *TUPLE))
     ids = [column for _, column, _ in FILTERS]
     days = star.articles.groupBy(*ids, "publication_date").agg(F.count("*").alias("n"))
-    # The distinct sets of filters given: at most 32 values.
-    masks = [r[0] for r in tuples.select("mask").distinct().collect()]
-    days = days.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in masks]).cast("array<int>")))
-    part = lambda column, bit: F.when(F.col("mask").bitwiseAND(F.lit(bit)) != 0, F.col(column)).otherwise(F.lit(-1)).cast("long")
-    days = days.select("mask", "publication_date", "n", *[part(column, bit).alias(f"t_{column}") for _, column, bit in FILTERS])
+    days = by_filters_given(days, tuples)
     wanted = F.broadcast(tuples) if fits_broadcast(tuples) else tuples
     found = days.join(wanted, ["mask", *TUPLE]).groupBy("call_id").agg(
         F.sum("n").alias("articles"), F.collect_set("publication_date").alias("days")

@@ -15,14 +15,15 @@ from newslake.functions.labels import canonical_category_expr
 from newslake.operators import search as S
 from newslake.operators.clean import clean_rows
 from newslake.operators.ids import assign_sequence
+from newslake.operators.search_gaps import match_searches
 from newslake.operators.warehouse import ClosedKeys, LoadResult, attach_id, fact_digest, load_rows, validate
-from newslake.plans.common import vocabulary
+from newslake.plans.common import one_batch, resolve_batch, vocabulary
 from newslake.plans.star import NEW_ARTICLE_COLUMNS, build_star, cleaned_history, seeded
 from newslake.schemas import BATCH_COLUMNS, CLEAN_SCHEMA
 from newslake.session import fits_broadcast, materialize, run_folder
 from newslake.sources import staging
 from newslake.sources.snapshots import Snapshot, open_snapshot, publish
-from newslake.sources.tables import raw_articles
+from newslake.sources.tables import raw_articles, read_table
 from newslake.sources.warehouse import pub_month
 from newslake.streaming.jobs import collect_sources
 
@@ -159,6 +160,21 @@ def reload_quarantine(spark: SparkSession, data_dir: str, root: str | None = Non
     return result.new_facts.select(*NEW_ARTICLE_COLUMNS)
 
 
+def alert_saved_searches(spark: SparkSession, data_dir: str, batch=None, root: str | None = None) -> DataFrame:
+    """Load one hour into the stored star and match the articles it adds with every logged search.
+
+    Articles stored before alert nobody, so loading the hour again returns no
+    rows.  Without a ``root``, the star of all earlier hours is stored first.
+    """
+    batch = resolve_batch(spark, data_dir, batch)
+    history = cleaned_history(spark, data_dir)
+    if root is None:
+        root = run_folder(spark, "stored-star")
+        store_history(spark, data_dir, root, history.filter(F.struct(*BATCH_COLUMNS) < F.struct(*[F.lit(x) for x in batch])))
+    added = load_hours(spark, root, materialize(one_batch(history, batch)))
+    return match_searches(open_snapshot(spark, root).star([]), read_table(spark, data_dir, "search_calls"), added)
+
+
 # --------------------------------------------------------------------------
 # Tidying.
 

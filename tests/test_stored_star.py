@@ -44,6 +44,18 @@ ROWS = [
     raw(2, 1, title="m", country="Maroc", lang="en"),
 ]
 
+SEARCHED = ["country", "lang", "category", "author", "source", "start_date", "end_date"]
+SEARCHES = [
+    ("bj", None, None, None, None, None, None),
+    ("BJ", "", None, None, None, "2024-03-01", "2024-03-19"),
+    ("bj", None, None, None, None, "2024-03-01", "2024-03-20"),
+    ("bénin", None, None, None, None, None, None),
+    ("Benin", None, "POLITICS", None, None, "2024-03-27", None),
+    (None, None, None, "awa", None, "2024-05-01", "2024-04-01"),
+    (None, None, None, None, None, None, None),
+    (None, None, None, None, None, "2024-13-01", "2024-04-01"),
+]
+
 
 @pytest.fixture(scope="module")
 def folder(spark, small_dir, tmp_path_factory):
@@ -52,6 +64,9 @@ def folder(spark, small_dir, tmp_path_factory):
     for name in ("dimension_files", "country_aliases", "category_rules"):
         read_table(spark, small_dir, name).write.parquet(f"{out}/{name}.parquet")
     spark.createDataFrame(ROWS, RAW_BATCH_SCHEMA).write.parquet(f"{out}/raw_articles.parquet")
+    calls = spark.createDataFrame([(i, *a) for i, a in enumerate(SEARCHES)], "call_id long, " + ", ".join(f"{c} string" for c in SEARCHED))
+    plain = {"sort_field": F.lit(None).cast("string"), "sort_dir": F.lit("x"), "page_limit": F.lit(None).cast("int"), "page_offset": F.lit(0)}
+    calls.withColumns(plain).write.parquet(f"{out}/search_calls.parquet")
     return out
 
 
@@ -151,24 +166,10 @@ def test_country_digest_equals_one_search_per_country(spark, folder):
 
 
 def test_unanswered_searches_by_hand(spark, folder):
-    columns = ["country", "lang", "category", "author", "source", "start_date", "end_date"]
-    asked = [
-        ("bj", None, None, None, None, None, None),
-        ("BJ", "", None, None, None, "2024-03-01", "2024-03-19"),
-        ("bj", None, None, None, None, "2024-03-01", "2024-03-20"),
-        ("bénin", None, None, None, None, None, None),
-        ("Benin", None, "POLITICS", None, None, "2024-03-27", None),
-        (None, None, None, "awa", None, "2024-05-01", "2024-04-01"),
-        (None, None, None, None, None, None, None),
-        (None, None, None, None, None, "2024-13-01", "2024-04-01"),
-    ]
-    calls = spark.createDataFrame([(i, *a) for i, a in enumerate(asked)], "call_id long, " + ", ".join(f"{c} string" for c in columns))
-    calls = calls.withColumns({"sort_field": F.lit(None).cast("string"), "sort_dir": F.lit("x"), "page_limit": F.lit(None).cast("int"), "page_offset": F.lit(0)})
-    calls.write.parquet(f"{folder}/search_calls.parquet")
     star = build_star(spark, folder).star
-    count = lambda a, ranged: search_articles(star, SearchArgs(**{k: v for k, v in zip(columns, a) if ranged or "date" not in k}, limit=100)).count()
+    count = lambda a, ranged: search_articles(star, SearchArgs(**{k: v for k, v in zip(SEARCHED, a) if ranged or "date" not in k}, limit=100)).count()
     expected = {}
-    for a in asked[:-1]:
+    for a in SEARCHES[:-1]:
         key = tuple((v or "").lower() or None for v in a[:5])
         calls_before, empty, _ = expected.get(key, (0, 0, 0))
         expected[key] = (calls_before + 1, empty + (count(a, True) == 0), count(a, False))
@@ -176,6 +177,16 @@ def test_unanswered_searches_by_hand(spark, folder):
     assert found == expected
 
 
+def test_new_articles_alert_saved_searches(spark, folder):
+    root = run_folder(spark, "test")
+    early = cleaned_history(spark, folder).filter(F.col("batch_date") == F.lit(DAYS[0]))
+    stored.store_history(spark, folder, root, early)
+    found = stored.alert_saved_searches(spark, folder, (DAYS[1], 3), root).collect()
+    # That hour adds "n3" and "later" about Benin; "a" was stored before.
+    assert sorted((r.call_id, r.title) for r in found) == [(0, "later"), (0, "n3")]
+    assert stored.alert_saved_searches(spark, folder, (DAYS[1], 3), root).count() == 0
+
+
 def test_collection_survives_a_restart(spark, small_dir, tmp_path):
     """Streams that stop after the first files go on with the rest; a response that comes twice adds nothing."""
     root, source = str(tmp_path / "star"), str(tmp_path)
