@@ -11,19 +11,22 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslake.llm.sampling import class_sample
-from newslake.llm.words import text_bytes, word_bounds
+from newslake.llm.sampling import class_sample, spread
+from newslake.llm.words import gram_hashes, text_bytes, word_bounds
+from newslake.session import run_folder
 
 # What a sign may stand for inside a word; signs not listed stand for nothing.
 SIGNS = {
@@ -42,62 +45,84 @@ GAP = re.compile(r"[\s.\-_*]+")
 TWICE = re.compile(r"([^\W\d_])\1")
 # Letters that a letter's chance depends on; with fewer, words can't be told from their parts.
 CONTEXT = 4
-# Distinct words whose letters are counted at a time.
-MAX_WORDS = 300_000
+# Distinct words whose letters are counted, or whose marks are remembered, at a time.
+MAX_WORDS = 500_000
+# Letter sequences are counted in so many cells each, so the counts have one size for any corpus.
+CELLS = 1 << 22
 # First bytes of letters and digits; other signs beyond ASCII count as well.
 _LETTERS = np.array([chr(b).isalnum() if b < 128 else b >= 0xC3 and b != 0xE2 for b in range(256)])
 # Lengths of the word beginnings that may mark a toxic text; whole words count too.
 BEGINNINGS = (4, 5, 7)
-# At most so many candidate marks are weighed, those with the most evidence.
-MAX_MARKS = 5000
 # Evidence in nats that a mark needs, so that chance alone rarely makes one.
 EVIDENCE = 9.0
 
 
 def letter_sequences(words: dict[str, int]) -> dict[str, int]:
     """How often each letter follows the ``CONTEXT`` before it; ``^`` opens a word and ``$`` ends it."""
-    found = defaultdict(int)
-    for word, count in words.items():
-        padded = "^" * CONTEXT + word + "$"
-        for i in range(len(word) + 1):
-            found[padded[i : i + CONTEXT + 1]] += count
-    return found
+    if not words:
+        return {}
+    text = "".join(["^" * CONTEXT + word + "$" for word in words])
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    each = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    starts = np.arange(each.sum()) + np.repeat(np.arange(len(words)) * CONTEXT, each)
+    _, first, group = np.unique(gram_hashes(codes, CONTEXT + 1)[starts], return_index=True, return_inverse=True)
+    counts = np.bincount(group, np.repeat(np.fromiter(words.values(), np.int64, len(words)), each))
+    return {text[at : at + CONTEXT + 1]: int(n) for at, n in zip(starts[first].tolist(), counts)}
+
+
+def cell(letters: str) -> int:
+    return crc32(letters.encode("utf-8", "replace")) % CELLS
 
 
 @dataclass
 class LetterModel:
-    """Chances of a letter after those before it; the rarer these are, the more count shorter contexts."""
+    """Chances of a letter after those before it; the rarer these are, the more count shorter contexts.
+
+    A cell stands for all letter sequences with its checksum.  ``counts`` says
+    how often these occur, ``totals`` how often a letter follows them and
+    ``kinds`` how many different ones do.
+    """
 
-    counts: dict[str, int] = field(default_factory=dict)
-    contexts: dict[str, tuple[int, int]] = field(default_factory=dict)  # occurrences and distinct next letters
+    counts: array
+    totals: array
+    kinds: array
 
     @classmethod
     def fit(cls, words: dict[str, int]) -> LetterModel:
         """Learn from words with their counts."""
-        return cls.of_sequences(letter_sequences(words))
+        sequences = Counter()
+        for letters, n in letter_sequences(words).items():
+            for start in range(len(letters)):
+                sequences[letters[start:]] += n
+        tables = np.zeros((3, CELLS), np.float32)
+        for letters, n in sequences.items():
+            tables[0, cell(letters)] += n
+            tables[1:, cell(letters[:-1])] += n, 1
+        return cls(*(array("f", t.tobytes()) for t in tables))
 
     @classmethod
-    def of_sequences(cls, sequences: dict[str, int]) -> LetterModel:
-        counts, contexts = {}, {}
-        while sequences:
-            counts.update(sequences)
-            shorter = Counter()
-            for letters, n in sequences.items():
-                total, kinds = contexts.get(letters[:-1], (0, 0))
-                contexts[letters[:-1]] = total + n, kinds + 1
-                if len(letters) > 1:
-                    shorter[letters[1:]] += n
-            sequences = shorter
-        return cls(counts, contexts)
+    def of_table(cls, sequences: DataFrame) -> LetterModel:
+        """Learn from the longest sequences, ``letters``, and their counts ``n``; Spark adds up the cells."""
+        ends = F.transform(F.sequence(F.lit(1), F.lit(CONTEXT + 1)), lambda k: F.right("letters", k))
+        distinct = sequences.select(F.explode(ends).alias("letters"), "n").groupBy("letters").agg(F.sum("n").alias("n"))
+        before = F.left("letters", F.length("letters") - 1)
+        roles = F.array(*(F.struct(F.lit(i).alias("role"), (F.crc32(part) % CELLS).cast("int").alias("cell")) for i, part in enumerate(["letters", before])))
+        cells = distinct.select(F.explode(roles).alias("at"), "n").groupBy("at.role", "at.cell").agg(F.sum("n").cast("float").alias("n"), F.count("*").cast("float").alias("kinds"))
+        found = {name: column.to_numpy() for name, column in zip(["role", "cell", "n", "kinds"], cells.toArrow().columns)}
+        tables = np.zeros((3, CELLS), np.float32)
+        follows = found["role"] == 1
+        tables[0, found["cell"][~follows]] = found["n"][~follows]
+        tables[1, found["cell"][follows]] = found["n"][follows]
+        tables[2, found["cell"][follows]] = found["kinds"][follows]
+        return cls(*(array("f", t.tobytes()) for t in tables))
 
     def cost(self, before: str, letter: str) -> float:
         chance = 1e-5
         for start in range(len(before), -1, -1):
-            found = self.contexts.get(before[start:])
-            if found is None:
+            at = cell(before[start:])
+            if not self.totals[at]:
                 break
-            total, kinds = found
-            chance = (self.counts.get(before[start:] + letter, 0) + kinds * chance) / (total + kinds)
+            chance = (self.counts[cell(before[start:] + letter)] + self.kinds[at] * chance) / (self.totals[at] + self.kinds[at])
         return -math.log(chance)
 
     def decoder(self):
@@ -159,30 +184,34 @@ def spaced_texts(texts: pa.Array) -> np.ndarray:
     return flags
 
 
+def plain_forms(word: str, decode) -> set[str]:
+    """The plain words that a lower-case word may stand for, restored by ``decode`` if it looks disguised."""
+    out = set()
+    if not word.isalpha():
+        core = word.strip(EDGES)
+        if word[0] in LEADING and word[1:2].isalnum():
+            core = word.rstrip(EDGES)
+        if not core:
+            return out
+        if not core.isalpha() and not core.isdigit():
+            # Parts joined by signs are words as well.
+            return {decode(core), *re.findall(r"[^\W\d_]{3,}", core)}
+        word = core
+    if TWICE.search(word):
+        out.add(decode(word))
+    out.add(word)
+    return out
+
+
+def spaced_words(text: str, decode) -> set[str]:
+    """The words behind single signs in a row in a lower-case text."""
+    return {word for run in SPACED.finditer(text) for word in decode(GAP.sub(" ", run[0])).split()}
+
+
 def plain_words(text: str, spaced: bool, decode) -> set[str]:
     """The distinct lower-case words of a text, disguised ones restored by ``decode``."""
     text = text.lower()
-    out = set()
-    if spaced:
-        for run in SPACED.finditer(text):
-            out.update(decode(GAP.sub(" ", run[0])).split())
-    for word in set(text.split()):
-        if not word.isalpha():
-            core = word.strip(EDGES)
-            if word[0] in LEADING and word[1:2].isalnum():
-                core = word.rstrip(EDGES)
-            if not core:
-                continue
-            if not core.isalpha() and not core.isdigit():
-                out.add(decode(core))
-                # Parts joined by signs are words as well.
-                out.update(re.findall(r"[^\W\d_]{3,}", core))
-                continue
-            word = core
-        if TWICE.search(word):
-            out.add(decode(word))
-        out.add(word)
-    return out
+    return set().union(spaced_words(text, decode) if spaced else (), *(plain_forms(word, decode) for word in set(text.split())))
 
 
 def marks_of(words: set[str]) -> set[str]:
@@ -193,18 +222,60 @@ def marks_of(words: set[str]) -> set[str]:
     return marks
 
 
+@dataclass
+class MarkFinder:
+    """Finds in a text the marks of a list, by their places in it."""
+
+    places: dict[str, int]
+    letters: LetterModel
+
+    def searcher(self):
+        """A function from a text, and whether it may hold single signs in a row, to its marks.
+
+        It remembers the marks of each word, as most words of a text occurred before.
+        """
+        decode, places, known = self.letters.decoder(), self.places, {}
+
+        def places_of(words: set[str]) -> list[int]:
+            return [places[mark] for mark in marks_of(words) if mark in places]
+
+        def search(text: str, spaced: bool) -> list[int]:
+            text = text.lower()
+            found = set(places_of(spaced_words(text, decode))) if spaced else set()
+            if len(known) > MAX_WORDS:
+                known.clear()
+            for word in set(text.split()):
+                marks = known.get(word)
+                if marks is None:
+                    marks = known[word] = tuple(places_of(plain_forms(word, decode)))
+                if marks:
+                    found.update(marks)
+            return sorted(found)
+
+        return search
+
+
 @dataclass
 class ToxicityModel:
-    """Evidence of each mark in nats, the score of a text without any, and the letter model."""
+    """Evidence of each listed mark in nats and the score of a text without any."""
 
-    weights: dict[str, float]
+    finder: MarkFinder
+    weights: np.ndarray
     base: float
-    letters: LetterModel
 
-    def score(self, text: str | None, spaced: bool, decode) -> float:
-        """Chance that a text is toxic; an empty one has the score of a text without marks."""
-        found = marks_of(plain_words(text or "", spaced, decode)) & self.weights.keys()
-        return 1 - (1 - self.base) * math.exp(-sum(self.weights[m] for m in found))
+    @property
+    def letters(self) -> LetterModel:
+        return self.finder.letters
+
+    def score(self, found: Column) -> Column:
+        """Chance that a text with the marks ``found`` is toxic; an empty one has the score of a text without marks."""
+        weights, base = self.weights, self.base
+
+        @F.pandas_udf("double")
+        def chance(lists: pd.Series) -> pd.Series:
+            return pd.Series([1 - (1 - base) * math.exp(-weights[marks].sum()) if len(marks) else base for marks in lists], dtype=float)
+
+        return chance(found)
 
 
 def learn_marks(examples: list[set[str]], counts: dict[str, tuple[int, int]], toxic_count: int, clean_count: int) -> tuple[dict[str, float], float]:
@@ -259,8 +330,8 @@ def _count_letters(batches):
 
     words = Counter()
     for batch in batches:
-        for text in batch.column(0):
-            words.update(text.as_py().lower().split())
+        for at in range(batch.num_rows):
+            words.update(batch.column(0)[at].as_py().lower().split())
             if len(words) > MAX_WORDS:
                 yield counted(words)
                 words.clear()
@@ -273,98 +344,111 @@ def _text_marks(letters):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                found = [sorted(marks_of(plain_words(t, o, decode))) for t, o in zip(part.column(1).to_pylist(), spaced_texts(part.column(1)))]
-                yield pa.record_batch([part.column(0), pa.array(found, pa.list_(pa.string()))], ["toxic", "marks"])
+                found = [sorted(marks_of(plain_words(t, o, decode))) for t, o in zip(part.column(2).to_pylist(), spaced_texts(part.column(2)))]
+                yield pa.record_batch([part.column(0), part.column(1), pa.array(found, pa.list_(pa.string()))], ["toxic", "weight", "marks"])
 
     return marks
 
 
-def _count_marks(letters, listed: frozenset[str]):
-    """Counts, per task, the toxic and the clean texts that hold each listed mark."""
+def find_marks(docs: DataFrame, finder: MarkFinder, text_col: str = "text", columns: tuple = ("*",)) -> DataFrame:
+    """``row``, a struct of ``columns``, and ``marks``, the places of the marks in the row's whole text."""
+    shared = docs.sparkSession.sparkContext.broadcast(finder)
 
-    def count(batches):
-        decode = letters.value.decoder()
-        toxic, clean = Counter(), Counter()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                for label, text, spaced in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), spaced_texts(part.column(1))):
-                    counted = toxic if label else clean
-                    counted.update(marks_of(plain_words(text, spaced, decode)) & listed)
-                    counted[""] += 1  # all texts
-        names = sorted(toxic.keys() | clean.keys())
-        yield pa.record_batch([pa.array(names, pa.string()), pa.array([toxic[m] for m in names], pa.int64()), pa.array([clean[m] for m in names], pa.int64())], ["mark", "toxic", "clean"])
+    @F.pandas_udf("array<int>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        search = shared.value.searcher()
+        for texts in batches:
+            marks = []
+            for at in range(0, len(texts), 200):
+                part = texts.iloc[at : at + 200]
+                spaced = spaced_texts(pa.array(part, pa.string(), from_pandas=True))
+                marks.extend(search(text, s) for text, s in zip(part, spaced))
+            yield pd.Series(marks, dtype=object)
 
-    return count
+    return docs.select(F.struct(*columns).alias("row"), found(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("marks"))
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000) -> ToxicityModel:
-    """Learn from the rows of ``docs`` that ``labels`` marks 0 or 1; null texts and labels teach nothing.
+def _stored(marked: DataFrame) -> DataFrame:
+    """``marked`` written and reread: texts are searched once, and later steps read only the columns they need."""
+    path = run_folder(marked.sparkSession, "marks")
+    marked.write.parquet(path)
+    return marked.sparkSession.read.schema(marked.schema).parquet(path)
+
+
+def list_marks(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000) -> MarkFinder:
+    """List what may mark a toxic text: all that toxic texts of a sample hold over twice as often as clean ones.
 
-    ``sample_rows`` bounds the rows in which marks are looked for, shared evenly
-    by both labels.  How reliable a mark is, is counted over all labelled rows,
-    and letters are learned from the words of all of ``docs``.
+    ``sample_rows`` bounds the labelled rows looked at, shared evenly by both
+    labels.  Letters are learned from the words of all of ``docs``.
     """
     labelled = labels.select(F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("toxic")).dropna()
     # The sample is bounded, so it is sent to the texts and not the other way round.
     chosen = class_sample(labelled, "labelled_id", "toxic", sample_rows)
-    stands_for = {r["toxic"]: r["weight"] for r in chosen.groupBy("toxic").agg(F.max("weight").alias("weight")).collect()}
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
-    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
-    sequences = texts.select("text").mapInArrow(_count_letters, "letters string, n long").groupBy("letters").agg(F.sum("n").alias("n")).toArrow()
-    letters = LetterModel.of_sequences(dict(zip(sequences["letters"].to_pylist(), sequences["n"].to_pylist())))
+    letters = LetterModel.of_table(texts.select("text").mapInArrow(_count_letters, "letters string, n long"))
     shared = docs.sparkSession.sparkContext.broadcast(letters)
-    marked = sample.select("toxic", "text").mapInArrow(_text_marks(shared), "toxic boolean, marks array<string>").persist()
-    counts = marked.select("toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    counts = counts.persist()
-    surplus = F.col("toxic") * stands_for.get(True, 1.0) - 2 * F.col("clean") * stands_for.get(False, 1.0)
-    listed = frozenset(r["mark"] for r in counts.filter("toxic >= 3").orderBy(F.desc(surplus), "mark").limit(MAX_MARKS).select("mark").collect())
-    everywhere = texts.join(labelled, F.col("id") == F.col("labelled_id")).select("toxic", "text")
-    everywhere = everywhere.mapInArrow(_count_marks(shared, listed), "mark string, toxic long, clean long").groupBy("mark").agg(F.sum("toxic"), F.sum("clean"))
-    found = {mark: (toxic, clean) for mark, toxic, clean in everywhere.collect()}
-    toxic_count, clean_count = found.pop("", (0, 0))
-    found = {mark: (toxic, clean) for mark, (toxic, clean) in found.items() if toxic > 2 * clean}
-    known = F.array(*(F.lit(m) for m in sorted(found))) if found else F.array().cast("array<string>")
-    examples = marked.filter("toxic").select(F.array_intersect("marks", known).alias("marks")).collect()
-    marked.unpersist()
-    counts.unpersist()
-    weights, base = learn_marks([set(r["marks"]) for r in examples], found, toxic_count, clean_count)
-    return ToxicityModel(weights, base, letters)
+    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("toxic", "weight", "text")
+    marked = sample.mapInArrow(_text_marks(shared), "toxic boolean, weight double, marks array<string>")
+    stands_for = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("weight")).otherwise(0.0))
+    counts = marked.select("toxic", "weight", F.explode("marks").alias("mark")).groupBy("mark").agg(F.count_if("toxic").alias("seen"), stands_for(True).alias("in_toxic"), stands_for(False).alias("in_clean"))
+    listed = counts.filter("seen >= 3 and in_toxic > 2 * in_clean").select("mark").toArrow()["mark"].to_pylist()
+    return MarkFinder({mark: i for i, mark in enumerate(sorted(listed))}, letters)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``score`` (0 to 1, higher is more toxic) of every row's whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def weigh_marks(marked: DataFrame, labels: DataFrame, finder: MarkFinder, id_col: str = "doc_id", label_col: str = "toxic", sample_rows: int = 10_000) -> ToxicityModel:
+    """Learn what each mark is worth from all labelled rows of ``marked``, whose ``row`` holds the id.
 
-    def score(batches):
-        model = shared.value
-        decode = model.letters.decoder()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                scores = [model.score(t, s, decode) for t, s in zip(part.column(1).to_pylist(), spaced_texts(part.column(1)))]
-                yield pa.record_batch([part.column(0), pa.array(scores, pa.float64())], ["id", "score"])
+    Only ids and marks meet the labels, not texts.  At most ``sample_rows`` toxic
+    rows are examples of which marks occur together.
+    """
+    labelled = labels.select(F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("toxic")).dropna()
+    known = marked.select(F.col(f"row.{id_col}").alias("id"), "marks").join(labelled, F.col("id") == F.col("labelled_id")).select("id", "toxic", "marks")
+    # Place -1 counts all texts.
+    places = F.explode(F.concat(F.array(F.lit(-1)), "marks")).alias("place")
+    found = {r[0]: (r[1], r[2]) for r in known.select("toxic", places).groupBy("place").agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).collect()}
+    toxic_count, clean_count = found.pop(-1, (0, 0))
+    found = {place: (toxic, clean) for place, (toxic, clean) in found.items() if toxic > 2 * clean}
+    examples = known.filter(F.col("toxic") & (spread(F.col("id")) < sample_rows / max(toxic_count, 1))).select("marks").toArrow()["marks"].to_pylist()
+    names = sorted(finder.places, key=finder.places.get)
+    named = {names[place]: counts for place, counts in found.items()}
+    chosen, base = learn_marks([{names[p] for p in marks if p in found} for marks in examples], named, toxic_count, clean_count)
+    weights = np.zeros(len(names))
+    for mark, weight in chosen.items():
+        weights[finder.places[mark]] = weight
+    return ToxicityModel(finder, weights, base)
 
-    kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(score, f"id {kind}, score double")
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000) -> ToxicityModel:
+    """Learn from the rows of ``docs`` that ``labels`` marks 0 or 1, to score any texts later.
+
+    Null texts and labels teach nothing.  A row whose id has several labels, or
+    whose id several rows share, counts once for each pair.
+    """
+    finder = list_marks(docs, labels, id_col, text_col, label_col, sample_rows)
+    marked = _stored(find_marks(docs.filter(F.col(text_col).isNotNull()), finder, text_col, (id_col,)))
+    return weigh_marks(marked, labels, finder, id_col, label_col, sample_rows)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``score`` (0 to 1, higher is more toxic) of every row's whole text."""
+    marked = find_marks(docs, model.finder, text_col, (id_col,))
+    return marked.select(F.col(f"row.{id_col}").alias("id"), model.score(F.col("marks")).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose text scores ``limit`` or more, columns unchanged."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """``docs`` without the rows whose text scores ``limit`` or more, columns unchanged.
+
+    Null and empty texts stay, and equal rows share one fate.
+    """
+    return find_marks(docs, model.finder, text_col).filter(model.score(F.col("marks")) < limit).select("row.*")
 
-    @F.pandas_udf("boolean")
-    def acceptable(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode = shared.value.letters.decoder()
-        for texts in batches:
-            fine = []
-            for at in range(0, len(texts), 200):
-                part = texts.iloc[at : at + 200]
-                spaced = spaced_texts(pa.array(part, pa.string(), from_pandas=True))
-                fine.extend(shared.value.score(text, s, decode) < limit for text, s in zip(part, spaced))
-            yield pd.Series(fine, dtype=bool)
 
-    return docs.filter(acceptable(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+def drop_toxic_by_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", limit: float = 0.5) -> DataFrame:
+    """As ``drop_toxic`` with a model learned from ``docs`` themselves; each text is searched once."""
+    finder = list_marks(docs, labels, id_col, text_col, label_col)
+    marked = _stored(find_marks(docs, finder, text_col))
+    model = weigh_marks(marked, labels, finder, id_col, label_col)
+    return marked.filter(model.score(F.col("marks")) < limit).select("row.*")
 
 
 def document_toxicity(spark, data_dir: str) -> DataFrame:
@@ -372,6 +456,9 @@ def document_toxicity(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit_toxicity_model(docs, labels.filter(~held_out))
-    found = score_toxicity(docs, model).withColumnRenamed("id", "doc_id")
+    labels = labels.filter(~held_out)
+    finder = list_marks(docs, labels)
+    marked = _stored(find_marks(docs, finder, columns=("doc_id",)))
+    model = weigh_marks(marked, labels, finder)
+    found = marked.select("row.doc_id", model.score(F.col("marks")).alias("score"))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
