@@ -15,6 +15,7 @@ import re
 from array import array
 from collections import defaultdict
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from newslake.llm.words import pieces
 SPACE = "▁"  # stands for a space in pieces
 _PIECE = 1 << 22  # bytes of text encoded at a time
 # Encoded words remembered by a worker, and pairs of pieces known to follow each other.
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 MAX_PAIRS = 1 << 18
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -45,46 +46,76 @@ class Subwords:
         special = lambda i: self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)
         self.ids = {self.library.id_to_piece(i): i for i in ids if not special(i)}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
-        # Lengths of the pieces that end in two given letters, longest first, and
-        # with it all pairs of letters that one piece can hold side by side.
-        lengths, self.joined = defaultdict(set), set()
+        # Lengths of the pieces that end in three given letters, longest first and
+        # two letters last, and all pairs that one piece can hold side by side.
+        lengths, self.joined = defaultdict(lambda: {2}), set()
         for piece in self.ids:
-            lengths[piece[-2:]].add(len(piece))
-            self.joined.update(zip(piece, piece[1:]))
-        self.lengths = {pair: sorted(found, reverse=True) for pair, found in lengths.items()}
+            if len(piece) > 2:
+                lengths[piece[-3:]].add(len(piece))
+            self.joined.update(map(add, piece, piece[1:]))
+        self.lengths = {letters: tuple(sorted(found, reverse=True)) for letters, found in lengths.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.content = [b"" if special(i) else self.library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for value, i in enumerate(self.bytes):
             self.content[i] = bytes([value])
         self.follows = lru_cache(MAX_PAIRS)(self.splits_between)
+        self.edges: dict[str, tuple[list, list]] = {}
         self.words: dict[str, bytes] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """BPE by definition: join the best-scored neighbours until none can be joined."""
-        parts = list(text)
-        while len(parts) > 1:
-            joint = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(joint)
-            if best == -np.inf:
-                break
-            at = joint.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def growth(self, piece: str) -> tuple[list, list]:
+        """How BPE builds up the first and the last part of a piece.
+
+        Each part comes with the score of the merge that ends it; the whole
+        piece, which nothing ends, comes last.
+        """
+        if piece not in self.edges:
+            parts, first, last = list(piece), [], []
+            while len(parts) > 1:
+                joint = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                best = max(joint)
+                if best == -np.inf:
+                    break
+                at = joint.index(best)
+                if at == 0:
+                    first.append((parts[0], best))
+                if at == len(parts) - 2:
+                    last.append((parts[-1], best))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.edges[piece] = [*first, (parts[0], -np.inf)], [*last, (parts[-1], -np.inf)]
+        return self.edges[piece]
 
     def splits_between(self, left: str, right: str) -> bool:
-        """Whether BPE splits the joint text of two pieces into just these; ``left`` may be empty."""
-        return self.merge(left + right) == [p for p in (left, right) if p]
+        """Whether BPE splits the joint text of two pieces into just these; ``left`` may be empty.
+
+        It does unless two parts that touch at the border merge before either
+        merges within its own piece.  Of equal merges the leftmost comes first.
+        """
+        if not left:
+            return self.growth(right)[0][-1][0] == right
+        ends, begins = iter(self.growth(left)[1]), iter(self.growth(right)[0])
+        (end, end_score), (begin, begin_score) = next(ends), next(begins)
+        while True:
+            across = self.scores.get(end + begin)
+            if across is not None and across > end_score and across >= begin_score:
+                return False
+            if end_score >= begin_score:
+                if end_score == -np.inf:
+                    return True
+                end, end_score = next(ends)
+            else:
+                begin, begin_score = next(begins)
 
-    def cut(self, word: str) -> list[str]:
+    def cut(self, word: str) -> tuple[str, ...]:
         """Parts of a word between letters that no piece holds side by side."""
-        if word[1:].isalpha():
-            return [word]
-        at = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
-        return [word[a:b] for a, b in zip([0, *at], [*at, len(word)])] if at else [word]
+        if word[1:].isalpha() or self.joined.issuperset(map(add, word, word[1:])):
+            return (word,)
+        at = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        return tuple([word[a:b] for a, b in zip([0, *at], [*at, len(word)])])
 
     def encode_words(self, words) -> None:
-        """Encode marked words into ``self.words``, each as its ids in 32 bits."""
+        """Encode marked words and their parts into ``self.words``, each as its ids in 32 bits."""
         parts = {word: self.cut(word) for word in words}
+        lengths, known, follows = self.lengths.get, self.ids, self.follows
         before, starts = "", [0]  # starts[i]: where the last piece of the first i letters begins
         for word in sorted(set().union(*parts.values()).difference(self.words)):
             shared = 0
@@ -94,11 +125,11 @@ class Subwords:
                 shared += 1
             del starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for length in self.lengths.get(word[max(0, end - 2) : end], ()):
+                for length in lengths(word[max(0, end - 3) : end], (2,)):
                     start = end - length
                     if start >= 0:
                         piece = word[start:end]
-                        if piece in self.ids and self.follows(word[starts[start] : start], piece):
+                        if piece in known and follows(word[starts[start] : start], piece):
                             break
                 else:
                     start = end - 1
@@ -128,7 +159,7 @@ class Subwords:
             elif "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
                 split.append(UNITS.findall(SPACE + text.replace(" ", SPACE)))
             else:
-                split.append([SPACE + word for word in text.split(" ")])
+                split.append((SPACE + text.replace(" ", " " + SPACE)).split(" "))
         if len(self.words) > MAX_WORDS:  # keep what this batch uses
             self.words = {word: self.words[word] for word in set().union(*split) if word in self.words}
         new = set().union(*split).difference(self.words)
