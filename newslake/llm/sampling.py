@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNIT = float(1 << 31)
+MAX_LABELS = 1000
 
 
 def spread(key: Column) -> Column:
@@ -18,9 +19,11 @@ def class_sample(rows: DataFrame, key: str, label: str, size: int) -> DataFrame:
 
     A label with fewer rows than its share keeps all of them.  The column
     ``weight`` says how many rows each one stands for.  The labels themselves
-    are counted over all rows; at most 1,000 distinct ones are used.
+    are counted over all rows; more than MAX_LABELS distinct ones are an error.
     """
-    counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect()
+    counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_LABELS + 1).collect()
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"{label} has more than {MAX_LABELS} distinct labels to learn")
     if not counts:
         return rows.limit(0).withColumn("weight", F.lit(1.0))
     share = size / len(counts)

@@ -88,6 +88,8 @@ def tilted_rates(cells: DataFrame, targets: DataFrame) -> DataFrame:
         if (state.agg(F.max("off")).first()[0] or 0.0) <= CLOSE:
             break
         state = state.drop("off")
+    else:
+        raise RuntimeError(f"sources are not within {CLOSE} words of their targets after {MAX_STEPS} steps")
     rated = F.when(full, F.lit(float(MOST))).otherwise(rate)
     return cells.join(state.select("key", "source_size", "target", "mean", "tilt"), "key").withColumn("rate", F.when(F.col("size") > 0, rated).otherwise(1.0)).drop("mean", "tilt")
 
