@@ -14,14 +14,14 @@ from newslake.llm.exact_copies import drop_exact_copies
 from newslake.llm.near_copies import drop_near_copies
 from newslake.llm.source_mix import mix_documents
 from newslake.llm.subwords import encode_subwords
-from newslake.llm.toxicity import drop_toxic, fit_toxicity_model
+from newslake.llm.toxicity import drop_toxic_by_labels
 from newslake.session import run_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic documents, judged by what the labelled ones have in common."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return drop_toxic(docs, fit_toxicity_model(docs, labels))
+    return drop_toxic_by_labels(docs, labels)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
