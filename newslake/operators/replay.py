@@ -9,16 +9,15 @@ every call to every matching fact would grow with calls x facts.  Instead:
    sets by equi-joins with the dimensions.  A call becomes one row per id
    combination (a *tuple*), tagged with the *shape* (bitmask) of the filters
    it gives.
-2. Facts are projected once per shape present in the log onto that shape's
-   tuple (ungiven dimensions become -1) and ranked within each tuple in the
-   descending order (date, NULLs first, then id) with the distributed
-   numbering of ``operators.ids``: no single-task window, hot tuples spread
-   over range partitions.  The ascending rank follows from per-(tuple, date)
-   counts, whose windows hold at most one row per calendar day.
-3. A date range is a contiguous run of ranks inside a tuple, found from the
-   same per-date counts; a call therefore needs only the ranks of its page
-   (or the first offset+limit of each tuple when a name matched several
-   members), which are generated and equi-joined to the ranked facts.
+2. Facts are matched with the distinct tuples of the log and numbered by
+   tuple in the descending order (date, NULLs first, then id) with the
+   distributed numbering of ``operators.ids``: no single-task window, hot
+   tuples spread over range partitions.  Only ids and dates take part.
+3. The facts of one day in a tuple have consecutive numbers, so the tuple's
+   days with their first number and count (one entry per calendar day) tell
+   which numbers a page holds, for either direction and any date range.  Only
+   these are looked up (for a name that matched several members, the first
+   offset+limit of each tuple), and URLs are added to the finished pages.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslake.operators.ids import assign_sequence
-from newslake.session import materialize
+from newslake.session import fits_broadcast, materialize
 from newslake.sources.warehouse import Star
 
 FILTERS = [
@@ -124,55 +123,40 @@ def call_tuples(star: Star, valid: DataFrame) -> DataFrame:
     return rows.withColumn("n_tuples", F.count(F.lit(1)).over(tuples_per_call))
 
 
-def ranked_facts(facts: DataFrame, masks: list[int]) -> tuple[DataFrame, DataFrame]:
-    """Facts per shape with their descending and ascending rank in their tuple,
-    and the per-(shape, tuple, date) counts used to locate date ranges."""
-    proj = facts.select(
-        "article_id", "url", "publication_date", "country_id", "lang_id", "category_id", "author_id", "source_id",
-        F.explode(F.array(*[F.lit(m) for m in masks])).alias("mask"),
-    )
-    proj = proj.withColumns(
-        {
-            f"t_{fid}": F.when((F.col("mask").bitwiseAND(F.lit(bit))) != 0, F.col(fid)).otherwise(F.lit(-1)).cast("long")
-            for _, fid, bit in FILTERS
-        }
-    )
+def by_filters_given(rows: DataFrame, tuples: DataFrame) -> DataFrame:
+    """``rows`` once for each set of filters that ``tuples`` hold, with just these dimension ids as the key."""
+    # The distinct sets of filters given: at most 32 values.
+    masks = [r[0] for r in tuples.select("mask").distinct().collect()]
+    rows = rows.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in masks]).cast("array<int>")))
+    part = lambda column, bit: F.when(F.col("mask").bitwiseAND(F.lit(bit)) != 0, F.col(column)).otherwise(F.lit(-1)).cast("long")
+    return rows.withColumns({f"t_{column}": part(column, bit) for _, column, bit in FILTERS})
+
+
+def ranked_facts(facts: DataFrame, tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts of each distinct tuple numbered in descending order, and each tuple's days.
+
+    The first table is (seq, article_id, publication_date).  The second has
+    one row per tuple with facts: their number ``n_all`` and ``days``, newest
+    first, each with its date, its first ``seq``, its count and the number of
+    facts of the tuple that come before it.
+    """
     group = ["mask", *TUPLE]
+    asked = materialize(tuples.select(*group).distinct().withColumn("tuple", F.monotonically_increasing_id()))
+    keyed = by_filters_given(facts.select("article_id", "publication_date", *[fid for _, fid, _ in FILTERS]), asked)
+    found = keyed.join(F.broadcast(asked) if fits_broadcast(asked) else asked, group)
     seq = assign_sequence(
-        proj, [*group, F.col("publication_date").desc_nulls_first(), F.col("article_id").asc()], "seq", 1
+        found.select("tuple", "publication_date", "article_id"),
+        ["tuple", F.col("publication_date").desc_nulls_first(), F.col("article_id").asc()],
+        "seq",
     )
-    per_date = seq.groupBy(*group, "publication_date").agg(F.count(F.lit(1)).alias("cnt"))
-    starts = seq.groupBy(*group).agg(F.min("seq").alias("first_seq"))
-    totals = per_date.groupBy(*group).agg(
+    per_day = seq.groupBy("tuple", "publication_date").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("cnt"))
+    days = per_day.groupBy("tuple").agg(
         F.sum("cnt").alias("n_all"),
-        F.sum(F.when(F.col("publication_date").isNull(), F.col("cnt")).otherwise(F.lit(0))).alias("n_null"),
-    )
-    # One row per calendar day of a tuple: a bounded window.
-    w = Window.partitionBy(*group).orderBy("publication_date").rowsBetween(Window.unboundedPreceding, 0)
-    dated = per_date.filter(F.col("publication_date").isNotNull()).withColumn("cum_le", F.sum("cnt").over(w))
-    dated = dated.join(totals, group)
-    # Per-tuple tables have one row per tuple (or tuple and day) while the fact
-    # side may hold one tuple for all facts (no filter): adaptive execution
-    # broadcasts them from their measured size, or splits the skewed partition.
-    ranks = (
-        seq.join(starts, group)
-        .join(totals, group)
-        .join(dated.select(*group, "publication_date", "cum_le", "cnt"), [*group, "publication_date"], "left")
-        .withColumn("rank_desc", F.col("seq") - F.col("first_seq") + 1)
-        .withColumn(
-            "rank_asc",
-            F.when(
-                F.col("publication_date").isNull(), F.col("n_all") - F.col("n_null") + F.col("rank_desc")
-            ).otherwise(
-                # dates before, then the position among same-date facts.
-                (F.col("cum_le") - F.col("cnt"))
-                + (F.col("rank_desc") - F.col("n_null") - (F.col("n_all") - F.col("n_null") - F.col("cum_le")))
-            ),
-        )
-    )
-    return ranks.select(*group, "article_id", "url", "publication_date", "rank_desc", "rank_asc"), per_date.join(
-        totals, group
+        F.min("first").alias("start"),
+        F.sort_array(F.collect_list(F.struct("first", "cnt", "publication_date"))).alias("days"),
     )
+    with_before = F.transform("days", lambda d: d.withField("before", d["first"] - F.col("start")))
+    return seq.drop("tuple"), asked.join(days.withColumn("days", with_before), "tuple").select(*group, "n_all", "days")
 
 
 def replay(star: Star, calls: DataFrame) -> DataFrame:
@@ -188,53 +172,33 @@ def replay(star: Star, calls: DataFrame) -> DataFrame:
     valid = norm.filter(F.col("error").isNull())
     # Read by several actions below: one row per call and id combination.
     tuples = materialize(call_tuples(star, valid))
-    # The distinct filter shapes of the log: at most 32 values.
-    masks = sorted(r[0] for r in tuples.select("mask").distinct().collect())
-    if not masks:
+    if tuples.isEmpty():
         return errors
-    ranks, per_date = ranked_facts(star.articles, masks)
-    group = ["mask", *TUPLE]
+    ranks, days = ranked_facts(star.articles, tuples)
 
-    # Facts of the tuple before the range (newer than end / older than start).
-    bounds = tuples.join(per_date, group).groupBy("call_id", *group).agg(
-        F.first("n_all").alias("n_all"),
-        F.first("n_null").alias("n_null"),
-        F.sum(F.when(F.col("publication_date") > F.col("d_end"), F.col("cnt")).otherwise(0)).alias("n_after"),
-        F.sum(F.when(F.col("publication_date") < F.col("d_start"), F.col("cnt")).otherwise(0)).alias("n_before"),
-    )
-    t = tuples.join(bounds, ["call_id", *group])
-    ranged = F.col("d_start").isNotNull()
-    first = (
-        F.when(~ranged, F.lit(1))
-        .when(F.col("desc"), F.col("n_null") + F.col("n_after") + 1)
-        .otherwise(F.col("n_before") + 1)
-    )
-    last = (
-        F.when(~ranged, F.col("n_all"))
-        .when(F.col("desc"), F.col("n_all") - F.col("n_before"))
-        .otherwise(F.col("n_all") - F.col("n_null") - F.col("n_after"))
-    )
+    # The days a call can show, in its own direction; those of a date range follow one another.
+    oldest_first = F.transform(F.reverse("days"), lambda d: d.withField("before", F.col("n_all") - d["before"] - d["cnt"]))
+    directed = F.when(F.col("desc"), F.col("days")).otherwise(oldest_first)
+    in_range = lambda d: F.col("d_start").isNull() | d["publication_date"].between(F.col("d_start"), F.col("d_end"))
     single = F.col("n_tuples") == 1
-    skip = F.when(single, F.col("off")).otherwise(F.lit(0))
-    take = F.when(single, F.col("lim")).otherwise(F.col("off") + F.col("lim"))
-    t = t.withColumn("lo", first + skip).withColumn("hi", F.least(last, first + skip + take - 1)).withColumn("skip", skip)
-    wanted = t.filter(F.col("hi") >= F.col("lo")).select(
-        "call_id", *group, "desc", "off", "lim", "skip", F.explode(F.sequence("lo", "hi")).alias("rank")
+    t = tuples.join(days, ["mask", *TUPLE]).select(
+        "call_id",
+        "desc",
+        "off",
+        "lim",
+        F.when(single, F.col("off")).otherwise(F.lit(0)).alias("skip"),
+        (F.col("off") + F.col("lim")).alias("end"),
+        F.filter(directed, in_range).alias("days"),
     )
-    # Each fact once per direction, keyed by its rank in that direction.
-    both_ways = ranks.select(
-        *group,
-        "article_id",
-        "url",
-        "publication_date",
-        F.explode(
-            F.array(
-                F.struct(F.lit(True).alias("desc"), F.col("rank_desc").alias("rank")),
-                F.struct(F.lit(False).alias("desc"), F.col("rank_asc").alias("rank")),
-            )
-        ).alias("r"),
-    ).select(*group, "article_id", "url", "publication_date", "r.desc", "r.rank")
-    hits = wanted.join(both_ways, [*group, "desc", "rank"])
+    # Places within the range: those from ``skip`` to ``end`` are wanted.
+    t = t.withColumn("base", F.get("days", F.lit(0))["before"])
+    on_page = lambda d: (d["before"] - F.col("base") < F.col("end")) & (d["before"] - F.col("base") + d["cnt"] > F.col("skip"))
+    t = t.withColumn("day", F.explode(F.filter("days", on_page)))
+    place = F.col("day.before") - F.col("base")
+    low = F.col("day.first") + F.greatest(F.col("skip") - place, F.lit(0))
+    high = F.col("day.first") + F.least(F.col("end") - place, F.col("day.cnt")) - 1
+    wanted = t.select("call_id", "desc", "off", "lim", "skip", F.explode(F.sequence(low, high)).alias("seq"))
+    hits = wanted.join(ranks, "seq")
     # At most (tuples x (offset + limit)) rows per call.
     order = Window.partitionBy("call_id").orderBy(
         F.when(F.col("desc"), F.col("publication_date")).desc_nulls_first(),
@@ -244,5 +208,7 @@ def replay(star: Star, calls: DataFrame) -> DataFrame:
     paged = hits.withColumn("position", (F.row_number().over(order) + F.col("skip")).cast("long")).filter(
         (F.col("position") > F.col("off")) & (F.col("position") <= F.col("off") + F.col("lim"))
     )
-    found = paged.select("call_id", "position", "article_id", "url", F.lit(None).cast("string").alias("error"))
+    urls = star.articles.select("article_id", "url")
+    found = paged.select("call_id", "position", "article_id").join(urls, "article_id")
+    found = found.select("call_id", "position", "article_id", "url", F.lit(None).cast("string").alias("error"))
     return found.unionByName(errors)

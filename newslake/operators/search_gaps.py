@@ -6,22 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslake.operators.replay import FILTERS, TUPLE, call_tuples, normalize_calls
+from newslake.operators.replay import FILTERS, TUPLE, by_filters_given, call_tuples, normalize_calls
 from newslake.session import fits_broadcast, materialize
 from newslake.sources.warehouse import Star
 
 NAMES = [name for name, _, _ in FILTERS]
 
 
-def by_filters_given(rows: DataFrame, tuples: DataFrame) -> DataFrame:
-    """``rows`` once for each set of filters that ``tuples`` hold, with just these dimension ids as the key."""
-    # The distinct sets of filters given: at most 32 values.
-    masks = [r[0] for r in tuples.select("mask").distinct().collect()]
-    rows = rows.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in masks]).cast("array<int>")))
-    part = lambda column, bit: F.when(F.col("mask").bitwiseAND(F.lit(bit)) != 0, F.col(column)).otherwise(F.lit(-1)).cast("long")
-    return rows.withColumns({f"t_{column}": part(column, bit) for _, column, bit in FILTERS})
-
-
 def match_searches(star: Star, calls: DataFrame, articles: DataFrame) -> DataFrame:
     """``call_id`` and ``article_id``, ``url`` and ``title`` of every article that passes all filters of a search.
 

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from newslake.operators import search as S
-from newslake.operators.replay import replay
+from newslake.operators.replay import call_tuples, normalize_calls, ranked_facts, replay
 from newslake.operators.warehouse import load_rows
 from newslake.schemas import CLEAN_BATCH_SCHEMA, RAW_COLUMNS
 from newslake.sources import warehouse as wh
@@ -154,3 +154,14 @@ def test_page_plans_as_top_k(star):
     page = S.paginate(star.articles, "desc", 10, 20)
     plan = page._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_replay_numbers_only_articles_that_calls_ask_for(spark, star):
+    columns = "call_id long, country string, lang string, category string, author string, source string, start_date string, end_date string"
+    columns += ", sort_field string, sort_dir string, page_limit int, page_offset int"
+    asked = [(i, "togo", *[None] * 10) for i in range(3)]
+    tuples = call_tuples(star, normalize_calls(spark.createDataFrame(asked, columns)))
+    numbered, days = ranked_facts(star.articles, tuples)
+    assert sorted(numbered.columns) == ["article_id", "publication_date", "seq"]
+    assert ids(numbered) == ids(S.filter_country(star, star.articles, "togo"))
+    assert [r.n_all for r in days.collect()] == [5]
