@@ -73,7 +73,7 @@ def load_hours(spark: SparkSession, root: str, clean: DataFrame) -> DataFrame:
     Loading an hour again adds only what it didn't hold before.
     """
     before = open_snapshot(spark, root)
-    result = load_rows(before.star(_months(clean)), clean, stable_input=True)
+    result = load_rows(before.star(_months(clean)), clean)
     hours = materialize(clean.select(*BATCH_COLUMNS).distinct())
     held = before.table("rejected").join(hours, BATCH_COLUMNS, "left_semi").select(*LOADED, "reasons")
     changes = _added(result) | {
@@ -153,7 +153,7 @@ def reload_quarantine(spark: SparkSession, data_dir: str, root: str | None = Non
     fixed = vocabulary(spark, data_dir).country(fixed, "country", "fixed").withColumn("country", F.col("fixed")).drop("fixed")
     checked = materialize(validate(fixed, ClosedKeys.of(before.star([]))))
     passed = checked.filter(F.size("reasons") == 0).select(*LOADED)
-    result = load_rows(before.star(_months(passed)), passed, stable_input=True)
+    result = load_rows(before.star(_months(passed)), passed)
     if not passed.isEmpty():
         failed = checked.filter(F.size("reasons") > 0).withColumns({c: F.col(f"was.{c}") for c in ("country", "lang", "reasons")})
         publish(spark, root, before, _added(result), {"rejected": failed})

@@ -174,3 +174,15 @@ def test_seed_files_keep_line_order_quotes_and_blank_member(spark, workdir):
         ("category", 2): ("music", None),
         ("category", 3): (None, None),
     }
+
+
+def test_equal_articles_are_found_without_sorting_or_grouping_texts(spark, seeds):
+    from newslake.operators.warehouse import ClosedKeys, identities, keyed_rows
+
+    clean = spark.createDataFrame(ROWS, CLEAN_BATCH_SCHEMA).withColumn("row", F.monotonically_increasing_id())
+    found = identities(keyed_rows(clean, seeds, ClosedKeys.of(seeds)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert not [line for line in plan.splitlines() if "Aggregate(" in line and "title" in line]
+    first = {(r.title, r.country_name): r.first_batch_hour for r in found.collect()}
+    assert first["b", "benin"] == 1 and first["b", "morocco"] == 3 and len(first) == found.count() == 8
