@@ -149,3 +149,14 @@ def test_catalog_files_round_trip_both_layouts(spark, workdir):
     paths = catalog_io.write_catalog(rows, workdir, {"lagune_web": "names", "sahel_brief": "identifiers"})
     back = catalog_io.read_catalog(spark, paths, {"lagune_web": "names", "sahel_brief": "identifiers"})
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    page = {"url": "https://www.lagune-web.example/pays/benin/", "html": f"<div class='river'>{byline_card('Un')}</div>", "extractor": "lagune_web", "country": None, "fetched_at": None}
+    n = 2 * L.PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pylist([{"page_id": i, **page} for i in range(n)])
+    parsed = [b.column("page_id").to_pylist() for b in L._cards_of_batches(to_arrow_schema(L.CARD_SCHEMA))([batch])]
+    assert max(map(len, parsed)) == L.PAGES_AT_ONCE and sum(parsed, []) == list(range(n))
