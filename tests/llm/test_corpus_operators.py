@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from newslake.llm import exact_copies, language_id, main_text, near_copies, nearest_vectors, quality, repeated_passages, source_mix, subwords, toxicity
 
@@ -266,3 +267,36 @@ def test_main_text_in_a_wrapper_named_after_its_surroundings(name, tag):
     assert main_text.main_text(wrapped) == f"{story} {story}"
     inner = f'<body><article><div class="{name}"><p>{story}</p></div><div class="comments"><p>Great!</p></div></article>'
     assert main_text.main_text(inner) == story
+
+
+def test_counting_letters_takes_little_memory():
+    import tracemalloc
+
+    # Made-up words of few different letters.
+    words = {f"{i:b}": i % 3 + 1 for i in range(1, 150_000)}
+    tracemalloc.start()
+    try:
+        found = toxicity.letter_sequences(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = defaultdict(int)
+    for word, n in words.items():
+        marked = "^" * toxicity.CONTEXT + word + "$"
+        for at in range(len(word) + 1):
+            expected[marked[at : at + toxicity.CONTEXT + 1]] += n
+    assert found == expected
+    assert peak < 60e6
+
+
+def test_workers_forget_words_after_encoding(spark):
+    docs = spark.range(0, 4000, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    assert subwords.encode_subwords(docs).filter(F.size("tokens") > 0).count() == 4000
+    with open(subwords.default_model_path(), "rb") as file:
+        model = file.read()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.record_batch([pa.array([len(subwords._loaded(model).words)], pa.int64())], ["n"])
+
+    assert spark.range(0, 8, 1, 8).mapInArrow(remembered, "n long").agg(F.max("n")).first()[0] == 0
