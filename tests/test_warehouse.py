@@ -186,3 +186,24 @@ def test_equal_articles_are_found_without_sorting_or_grouping_texts(spark, seeds
     assert not [line for line in plan.splitlines() if "Aggregate(" in line and "title" in line]
     first = {(r.title, r.country_name): r.first_batch_hour for r in found.collect()}
     assert first["b", "benin"] == 1 and first["b", "morocco"] == 3 and len(first) == found.count() == 8
+
+
+def test_texts_stay_where_they_are_while_equal_articles_are_dropped(spark, seeds):
+    from newslake.operators.warehouse import ClosedKeys, identities, keyed_rows
+
+    # Hours descend and NULL ones come first, over several tasks and more than one bitmap.
+    rows = spark.range(0, 70_000, 1, 3).select(
+        F.lit(f"{D}").cast("date").alias("batch_date"),
+        F.when(F.col("id") % 10 < 9, 9 - F.col("id") % 10).cast("int").alias("batch_hour"),
+        F.floor(F.col("id") / 10).cast("string").alias("title"),
+    )
+    clean = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_BATCH_SCHEMA.fields])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = identities(keyed_rows(clean.withColumn("row", F.monotonically_increasing_id()), seeds, ClosedKeys.of(seeds)))
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        got = found.groupBy("first_batch_hour").agg(F.count("*"), F.count_distinct("title")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [tuple(r) for r in got] == [(None, 7000, 7000)]
