@@ -48,13 +48,10 @@ def _added(result: LoadResult) -> dict[str, DataFrame]:
 def store_history(spark: SparkSession, data_dir: str, root: str, clean: DataFrame | None = None) -> Snapshot:
     """Store the star of all staged hours, or of the given cleaned rows, as the first snapshot."""
     seeds = seeded(spark, data_dir)
-    if clean is None:
-        result, clean = build_star(spark, data_dir), raw_articles(spark, data_dir)
-    else:
-        result = load_rows(seeds, clean)
+    result = build_star(spark, data_dir) if clean is None else load_rows(seeds, clean)
     tables = {name: seeds.table(name) for name in SEEDED if name != "category"}
     tables |= _added(result) | {"category": result.star.categories, "rejected": result.rejected}
-    return publish(spark, root, None, tables | {"hours": clean.select(*BATCH_COLUMNS).distinct()})
+    return publish(spark, root, None, tables | {"hours": result.hours})
 
 
 def _stored(spark: SparkSession, data_dir: str, root: str | None) -> tuple[str, Snapshot]:
@@ -74,7 +71,7 @@ def load_hours(spark: SparkSession, root: str, clean: DataFrame) -> DataFrame:
     """
     before = open_snapshot(spark, root)
     result = load_rows(before.star(_months(clean)), clean)
-    hours = materialize(clean.select(*BATCH_COLUMNS).distinct())
+    hours = materialize(result.hours)
     held = before.table("rejected").join(hours, BATCH_COLUMNS, "left_semi").select(*LOADED, "reasons")
     changes = _added(result) | {
         "rejected": materialize(result.rejected.select(*LOADED, "reasons").exceptAll(held)),

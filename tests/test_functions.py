@@ -102,3 +102,12 @@ def test_date_audit_parts(spark):
         "parsed": dt.date(2024, 8, 1),
     }
     assert rows[1].day_no is None and rows[1].month_part is None and rows[1].parsed == dt.date(2024, 2, 1)
+
+
+def test_a_label_is_folded_once_for_each_row(spark):
+    labels = spark.createDataFrame([("Bénin",)], "v string")
+    aliases = F.create_map(F.lit("benin"), F.lit("benin"))
+    rules = [("contains", "sport", "sport"), ("equals", "monde", None), ("equals", "art", "culture")]
+    for made in (canonical_country_expr(F.col("v"), aliases), canonical_category_expr(F.col("v"), rules), parse_date(F.col("v"))):
+        plan = labels.select(made.alias("o"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("translate(") == 1
