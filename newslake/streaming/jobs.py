@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newslake.operators import listing as L
 from newslake.operators.clean import Vocabulary, clean_rows
 from newslake.operators.feeds import to_raw_rows, tag_provenance
+from newslake.session import stored_copy
 from newslake.sources import staging
 
 BATCH_DIR = "micro_batch"
@@ -152,7 +153,8 @@ def ingest_raw_stream(
 
     def handle(batch: DataFrame, batch_id: int):
         rows = batch.select(*staging.RAW_COLUMNS, "batch_date", "batch_hour")
-        load_into_warehouse(spark, warehouse_root, clean_rows(rows, vocab))
+        # The load reads its rows more than once: clean them only once.
+        load_into_warehouse(spark, warehouse_root, stored_copy(clean_rows(rows, vocab)))
 
     return _run(source, handle, checkpoint, available_now)
 

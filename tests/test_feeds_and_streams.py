@@ -135,6 +135,25 @@ def test_raw_stream_absorbs_replayed_files(spark, small_dir, workdir):
     assert [r.title for r in rejected.select("title").distinct().collect()] == ["c"]
 
 
+def test_raw_stream_cleans_rows_once(spark, workdir, monkeypatch):
+    from newslake.operators.clean import Vocabulary
+    from newslake.plans import star
+    from newslake.schemas import RAW_BATCH_SCHEMA
+    from newslake.sources import staging
+
+    given = {"title": "a", "extractor": "wire_feed", "batch_date": dt.date(2024, 1, 7), "batch_hour": 1}
+    rows = [tuple(given.get(f.name) for f in RAW_BATCH_SCHEMA.fields)]
+    staging.write_raw_batches(spark.createDataFrame(rows, RAW_BATCH_SCHEMA), f"{workdir}/raw")
+    aliases = spark.createDataFrame([], "alias string, country_name string")
+    rules = spark.createDataFrame([], "rule_pos int, match_kind string, label string, category_name string")
+    loaded = []
+    monkeypatch.setattr(star, "load_into_warehouse", lambda spark, root, clean: loaded.append((clean.count(), clean._jdf.queryExecution().optimizedPlan().toString())))
+    jobs.ingest_raw_stream(spark, f"{workdir}/raw", f"{workdir}/wh", Vocabulary.load(aliases, rules), f"{workdir}/ckpt")
+    # The load gets stored rows, so it repeats no step of the cleaning.
+    [(count, plan)] = loaded
+    assert count == 1 and "Aggregate" not in plan
+
+
 def test_flat_payload_with_leading_white_space(spark):
     # A made-up payload with white space before the array.
     payload = "\n  " + json.dumps([{"title": "A", "media": None, "datetime": "2024-01-07T19:01:43+01:00",
