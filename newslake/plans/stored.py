@@ -100,7 +100,8 @@ def load_missed_hours(spark: SparkSession, data_dir: str, root: str | None = Non
     history = cleaned_history(spark, data_dir)
     if root is None:
         root = run_folder(spark, "stored-star")
-        store_history(spark, data_dir, root, history.filter(F.col("batch_date") != F.lit(busiest_day(raw))))
+        others = cleaned_history(spark, data_dir, keep_repeats=True).filter(F.col("batch_date") != F.lit(busiest_day(raw)))
+        store_history(spark, data_dir, root, others)
     missed = raw.select(*BATCH_COLUMNS).distinct().join(open_snapshot(spark, root).table("hours"), BATCH_COLUMNS, "left_anti")
     missed = materialize(missed)
     if missed.isEmpty():
@@ -167,7 +168,8 @@ def alert_saved_searches(spark: SparkSession, data_dir: str, batch=None, root: s
     history = cleaned_history(spark, data_dir)
     if root is None:
         root = run_folder(spark, "stored-star")
-        store_history(spark, data_dir, root, history.filter(F.struct(*BATCH_COLUMNS) < F.struct(*[F.lit(x) for x in batch])))
+        earlier = F.struct(*BATCH_COLUMNS) < F.struct(*[F.lit(x) for x in batch])
+        store_history(spark, data_dir, root, cleaned_history(spark, data_dir, keep_repeats=True).filter(earlier))
     added = load_hours(spark, root, materialize(one_batch(history, batch)))
     return match_searches(open_snapshot(spark, root).star([]), read_table(spark, data_dir, "search_calls"), added)
 

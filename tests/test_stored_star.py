@@ -9,9 +9,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from newslake.operators.clean import clean_rows
 from newslake.operators.search import SearchArgs, search_articles
+from newslake.operators.warehouse import load_rows
 from newslake.plans import pages, reports, stored
-from newslake.plans.star import NEW_ARTICLE_COLUMNS, build_star, cleaned_history
+from newslake.plans.common import vocabulary
+from newslake.plans.star import NEW_ARTICLE_COLUMNS, build_star, cleaned_history, seeded
 from newslake.schemas import RAW_BATCH_SCHEMA, RAW_COLUMNS
 from newslake.session import run_folder
 from newslake.sources.snapshots import open_snapshot, publish
@@ -204,3 +207,13 @@ def test_collection_survives_a_restart(spark, small_dir, tmp_path):
     assert Counter(map(tuple, found.select(*NEW_ARTICLE_COLUMNS).collect())) == Counter(map(tuple, expected.collect()))
     assert stored.stream_sources_to_star(spark, source, root).count() == 0
     assert any(name.startswith("micro_batch") for name in os.listdir(f"{root}/progress/rejected_cards"))
+
+
+def test_equal_rows_are_dropped_without_moving_their_texts(spark, folder):
+    staged = spark.createDataFrame([r for r in ROWS for _ in range(3)], RAW_BATCH_SCHEMA)
+    repeated = clean_rows(staged, vocabulary(spark, folder), keep_repeats=True)
+    assert repeated.count() == 3 * len(ROWS) and "Exchange" not in repeated._jdf.queryExecution().toString()
+    once, thrice = (load_rows(seeded(spark, folder), rows) for rows in (clean_rows(staged, vocabulary(spark, folder)), repeated))
+    for table in ("new_facts", "new_authors", "new_categories", "rejected", "hours"):
+        a, b = getattr(once, table), getattr(thrice, table)
+        assert a.columns == b.columns and Counter(map(str, a.collect())) == Counter(map(str, b.collect()))
