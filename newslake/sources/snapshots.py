@@ -36,6 +36,8 @@ STORED = SCHEMAS | {
 }
 NUMBERED = {"author": "author_id", "source": "source_id", "category": "category_id", "article": "article_id"}
 MANIFEST = "name string, month string, path string, highest long"
+# Articles that one task writes.
+WRITTEN_ROWS = 100_000
 
 
 @dataclass
@@ -98,8 +100,9 @@ def publish(
         rows = df.select([F.col(f.name).cast(f.dataType) for f in STORED[name].fields])
         if name == "article":
             rows = rows.withColumn(PUB_MONTH, pub_month(F.col("publication_date")))
-            # Whole files for each month; a very large month takes several tasks.
-            rows.hint("rebalance", PUB_MONTH).write.partitionBy(PUB_MONTH).parquet(f"{root}/{path}")
+            # New articles lie in the order of their hours, so a task meets few months
+            # and no text moves; a small load takes one task.
+            rows.coalesce(rows.count() // WRITTEN_ROWS + 1).write.partitionBy(PUB_MONTH).parquet(f"{root}/{path}")
         else:
             rows.write.parquet(f"{root}/{path}")
         if name in NUMBERED:

@@ -17,6 +17,7 @@ from newslake.plans.common import vocabulary
 from newslake.plans.star import NEW_ARTICLE_COLUMNS, build_star, cleaned_history, seeded
 from newslake.schemas import RAW_BATCH_SCHEMA, RAW_COLUMNS
 from newslake.session import run_folder
+from newslake.sources import snapshots
 from newslake.sources.snapshots import open_snapshot, publish
 from newslake.sources.tables import read_table
 from newslake.streaming.jobs import collect_sources
@@ -217,3 +218,13 @@ def test_equal_rows_are_dropped_without_moving_their_texts(spark, folder):
     for table in ("new_facts", "new_authors", "new_categories", "rejected", "hours"):
         a, b = getattr(once, table), getattr(thrice, table)
         assert a.columns == b.columns and Counter(map(str, a.collect())) == Counter(map(str, b.collect()))
+
+
+def test_articles_are_published_by_the_tasks_that_hold_them(spark, folder, monkeypatch):
+    monkeypatch.setattr(snapshots, "WRITTEN_ROWS", 10)
+    article = stored.store_history(spark, folder, run_folder(spark, "test")).table("article").limit(1)
+    many = article.crossJoin(spark.range(0, 40, 1, 4)).withColumn("article_id", F.col("id")).drop("id")
+    many = many.repartitionByRange(4, "article_id")
+    written = publish(spark, run_folder(spark, "test"), None, {"article": many}).table("article")
+    files = written.groupBy(F.col("_metadata.file_path")).agg(F.min("article_id").alias("low"), F.max("article_id").alias("high"), F.count("*").alias("n")).orderBy("low").collect()
+    assert len(files) == 4 and all(f.high - f.low + 1 == f.n for f in files)
