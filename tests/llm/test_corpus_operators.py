@@ -127,6 +127,13 @@ def test_repeated_passages(odd, odd_rows, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_document_sizes_need_no_python_process(spark):
+    texts = [None, "", " \n", "a", "a\tb\x0bc\r\nd ", "a\xa0b c\x1cd", "日本 語\u3000é", "word " * 5000]
+    sizes = source_mix.document_sizes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("s")))
+    assert [r.size for r in sizes.orderBy("id").collect()] == [len(words(text)) for text in texts]
+    assert "Arrow" not in sizes._jdf.queryExecution().toString()
+
+
 def test_source_mix(odd, odd_rows, empty):
     plan = source_mix.plan_mix(odd).collect()
     assert {r.id: r["size"] for r in plan} == {i: len(words(t)) for i, t, *_ in odd_rows}
